@@ -127,11 +127,13 @@ def jsonld_fields(ld: Column) -> dict[str, Column]:
 # ------------------------------------------------------------ pages -> fields
 
 
-def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_html: bool = False) -> DataFrame:
+def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_html: bool = False,
+                extra: tuple[str, ...] = ()) -> DataFrame:
     """Every JVM-side field of each page plus its reject reason (NULL: usable).
 
     Columns: page_id, url, status, fetched_at, source, crawled_at, category,
-    product_id, price_origin, price_present, the JSON-LD fields, reason.
+    product_id, price_origin, price_present, the JSON-LD fields, reason, and
+    the ``extra`` input columns carried along.
     """
     html = F.col("html")
     cat, pid = url_product_key("url")
@@ -139,6 +141,7 @@ def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_
     stage = pages.select(
         "page_id", "url", "status", "fetched_at",
         *(["html"] if keep_html else []),
+        *extra,
         profile.source_of_url(F.col("url")).alias("source"),
         T.utc_text("fetched_at").alias("crawled_at"),
         cat.alias("category"), pid.alias("product_id"),

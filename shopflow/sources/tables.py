@@ -28,9 +28,13 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: str
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable data set is stored at ``path``."""
+    """True when files are stored at ``path``, whatever their format.
+
+    The text reader only lists files to resolve its fixed schema; no file is
+    opened.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.format("text").load(path).schema
         return True
     except Exception:
         return False
