@@ -336,3 +336,68 @@ def surrogate_id_backfill(
 ) -> DataFrame:
     """Keep existing ids; give rows without one a name-based id of ``parts``."""
     return df.withColumn(id_col, F.coalesce(F.col(id_col), name_uuid(*[F.col(p) for p in parts])))
+
+
+# ---------------------------------------------------------------- order-tracked merges
+
+ORDER_COL = "_value_order"
+
+
+def apply_batches_tracked(
+    table: DataFrame,
+    batches: DataFrame,
+    key: str,
+    seq: str,
+    insert_only: Mapping[str, Column | None] | None = None,
+) -> DataFrame:
+    """``apply_batches`` on a table that remembers, per column, the batch order of
+    its current value (the struct column ``_value_order``).
+
+    A value is replaced only by a non-NULL value of a later batch, so batches
+    may be applied in any order, in any grouping and more than once: the result
+    always equals applying each batch once, in ``seq`` order. That makes a
+    streaming merge independent of file arrival order and safe to replay.
+    Rows of a table without ``_value_order`` count as older than any batch.
+    """
+    insert_only = dict(insert_only or {"created_at": None})
+    plain = table.drop(ORDER_COL) if ORDER_COL in table.columns else table
+    target = evolve_schema(plain, batches.drop(seq))
+    cols = [c for c in target.columns if c != key]
+    seq_type = batches.schema[seq].dataType
+    order_type = T.StructType([T.StructField("b", T.IntegerType()), T.StructField("s", seq_type)])
+    base = F.struct(F.lit(0).alias("b"), F.lit(None).cast(seq_type).alias("s"))
+
+    def table_order(c: str) -> Column:
+        if ORDER_COL in table.columns and c in table.schema[ORDER_COL].dataType.fieldNames():
+            return F.coalesce(F.col(ORDER_COL)[c], base)
+        return base
+
+    t = table.select(
+        *_aligned(table, target.schema), *[table_order(c).cast(order_type).alias("__o_" + c) for c in cols],
+        F.lit(True).alias(_IN_T), F.lit(False).alias(_IN_S),
+    )
+    src = batches.where(F.col(key).isNotNull())
+    batch_order = F.struct(F.lit(1).alias("b"), F.col(seq).alias("s")).cast(order_type)
+    b = src.select(*_aligned(src, target.schema), *[batch_order.alias("__o_" + c) for c in cols],
+                   F.lit(False).alias(_IN_T), F.lit(True).alias(_IN_S))
+    both = t.where(F.col(key).isNotNull()).unionByName(b)
+    aggs = [F.max(_IN_T).alias(_IN_T), F.max(_IN_S).alias(_IN_S)]
+    for c in cols:
+        o = F.col("__o_" + c)
+        if c in insert_only:
+            aggs.append(F.max_by(F.col(c), F.when(F.col(_IN_T), F.lit(1))).alias(c))
+            aggs.append(F.max(F.when(F.col(_IN_T), o)).alias("__o_" + c))
+        else:
+            aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(c))
+            aggs.append(F.max(F.when(F.col(c).isNotNull(), o)).alias("__o_" + c))
+    grouped = both.groupBy(key).agg(*aggs)
+
+    def out(c: str) -> Column:
+        if c in insert_only:
+            v = insert_only[c]
+            ins = (F.lit(None) if v is None else v).cast(target.schema[c].dataType)
+            return F.when(F.col(_IN_T), F.col(c)).otherwise(ins)
+        return F.col(c)
+
+    order = F.struct(*[F.col("__o_" + c).alias(c) for c in cols]).alias(ORDER_COL)
+    return grouped.select(F.col(key), *[out(c).alias(c) for c in cols], order).select(*target.columns, ORDER_COL)

@@ -72,12 +72,8 @@ def batch_version(source: str, ingest_id: str) -> str:
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the greatest version of a versioned table, or None."""
-    if not path_exists(spark, table_root):
-        return None
-    versions = spark.read.parquet(table_root).select("v").distinct().collect()
-    if not versions:
-        return None
-    return SK.version_path(table_root, str(max(str(r["v"]) for r in versions)))
+    versions = SK.list_versions(spark, table_root)
+    return SK.version_path(table_root, versions[-1]) if versions else None
 
 
 def _normalized_schema(spark: SparkSession) -> T.StructType:

@@ -9,6 +9,8 @@ overwrite, so rewriting a batch replaces that batch only.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +90,18 @@ def write_csv_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").csv(path)
 
 
+def list_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """The versions stored under a versioned table, sorted.
+
+    Taken from the file listing (``inputFiles``), so no data file is read.
+    """
+    if not path_exists(spark, table_root):
+        return []
+    files = spark.read.format("text").load(table_root).inputFiles()
+    found = {m.group(1) for f in files for m in [re.search(r"/v=([^/]+)/", f)] if m}
+    return sorted(found)
+
+
 def version_path(table_root: str, version: str) -> str:
     return f"{table_root.rstrip('/')}/v={version}"
 
