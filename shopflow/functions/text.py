@@ -25,8 +25,8 @@ FOLD_D = "đ"
 # text folds like composed text.
 DELETED_MARKS = "\u0300\u0301\u0302\u0303\u0306\u0309\u031b\u0323\u02c6"
 
-_FOLD_FROM = FOLD_A + FOLD_E + FOLD_I + FOLD_O + FOLD_U + FOLD_Y + FOLD_D
-_FOLD_TO = (
+FOLD_FROM = FOLD_A + FOLD_E + FOLD_I + FOLD_O + FOLD_U + FOLD_Y + FOLD_D
+FOLD_TO = (
     "a" * len(FOLD_A)
     + "e" * len(FOLD_E)
     + "i" * len(FOLD_I)
@@ -48,7 +48,7 @@ def fold_diacritics(col: Column | str) -> Column:
     counterpart, so the marks appended after the letters are removed.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), _FOLD_FROM + DELETED_MARKS, _FOLD_TO)
+    return F.translate(F.lower(c), FOLD_FROM + DELETED_MARKS, FOLD_TO)
 
 
 def slugify(col: Column | str) -> Column:

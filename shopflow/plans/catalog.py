@@ -14,9 +14,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions import jsonvals as J
 from shopflow.functions import times as T
 from shopflow.functions.text import fold_diacritics as fold_col
-from shopflow.functions.text import slugify
+from shopflow.functions.text import DELETED_MARKS, FOLD_FROM, FOLD_TO, slugify
 from shopflow.operators import merge as M
 from shopflow.operators import normalize as N
 from shopflow.plans.common import batch_or_latest, default_as_of, lines
@@ -151,7 +152,6 @@ def stale_products(spark: SparkSession, root: str, as_of=None, days: int = 30) -
     as_of = T.as_utc(as_of or default_as_of(all_lines))
     cutoff = (as_of - _dt.timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S")
     v = F.col("_v")
-    from shopflow.functions import jsonvals as J
     landed = landing.with_parsed(all_lines).select(
         J.text(v, "$.product_id").alias("product_id"), J.text(v, "$.crawled_at").alias("crawled_at"))
     seen = landed.where("product_id IS NOT NULL").groupBy("product_id").agg(F.max("crawled_at").alias("landed_at"))
@@ -262,3 +262,136 @@ def watermark_advance(spark: SparkSession, root: str) -> DataFrame:
     latest = runs.groupBy("source").agg(F.max(F.when(counting, T.utc_date("started_at"))).alias("ran"))
     j = marks.join(latest, "source", "full_outer")
     return j.select("source", F.greatest("stored", "ran").alias("last_mod"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement reads the stored tables as views named after them and states
+# what the query of the same name returns; tests compare the two.
+
+_FOLD_SQL = "translate(lower({x}), '" + FOLD_FROM + DELETED_MARKS + "', '" + FOLD_TO + "')"
+_SLUG_SQL = (
+    "regexp_replace(regexp_replace(regexp_replace(" + _FOLD_SQL
+    + ", '(?s)\\(.*?\\)|[&,\\-. ]', '_', 'g'), '_+', '_', 'g'), '^_|_$', '', 'g')"
+)
+
+FOLD_DIACRITICS_SQL = f"""
+SELECT product_id, product_name, {_FOLD_SQL.format(x="product_name")} AS folded FROM catalog_products
+"""
+
+SLUGIFY_LABELS_SQL = f"""
+SELECT product_id, product_name, {_SLUG_SQL.format(x="product_name")} AS slug FROM catalog_products
+"""
+
+SAME_NAME_PRODUCTS_SQL = f"""
+WITH s AS (SELECT product_id, {_SLUG_SQL.format(x="product_name")} AS name_slug FROM catalog_products),
+g AS (SELECT name_slug, count(DISTINCT product_id) AS group_size FROM s
+      WHERE name_slug IS NOT NULL AND name_slug <> '' GROUP BY name_slug HAVING count(DISTINCT product_id) > 1)
+SELECT s.product_id, s.name_slug, g.group_size FROM s JOIN g USING (name_slug)
+"""
+
+TOP_DISCOUNTS_PER_CATEGORY_SQL = """
+WITH d AS (SELECT category, product_id, (price_origin - price_present) / price_origin * 100 AS pct
+           FROM catalog_products
+           WHERE category IS NOT NULL AND price_origin > 0 AND price_present IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY pct DESC, product_id ASC) AS rank FROM d)
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, pct FROM r WHERE rank <= 10
+"""
+
+PROJECT_MAPPING_SQL = """
+SELECT product_id, product_name, category, url, brand, description, price, price_origin, price_present,
+       crawled_at, updated_at, discount_percent, discount, is_sale_off, source
+FROM catalog_products
+"""
+
+UPSERT_MAPPED_SQL = """
+SELECT coalesce(s.product_id, t.product_id) AS product_id,
+       CASE WHEN s.product_id IS NOT NULL THEN s.product_name ELSE t.product_name END AS product_name,
+       CASE WHEN s.product_id IS NOT NULL THEN s.category ELSE t.category END AS category,
+       CASE WHEN s.product_id IS NOT NULL THEN s.url ELSE t.url END AS url,
+       CASE WHEN s.product_id IS NOT NULL THEN s.brand ELSE t.brand END AS brand,
+       CASE WHEN s.product_id IS NOT NULL THEN s.description ELSE t.description END AS description,
+       CASE WHEN s.product_id IS NOT NULL THEN s.price ELSE t.price END AS price,
+       CASE WHEN s.product_id IS NOT NULL THEN s.price_origin ELSE t.price_origin END AS price_origin,
+       CASE WHEN s.product_id IS NOT NULL THEN s.price_present ELSE t.price_present END AS price_present,
+       CASE WHEN s.product_id IS NOT NULL THEN s.crawled_at ELSE t.crawled_at END AS crawled_at,
+       CASE WHEN s.product_id IS NOT NULL THEN s.updated_at ELSE t.updated_at END AS updated_at,
+       CASE WHEN s.product_id IS NOT NULL THEN s.discount_percent ELSE t.discount_percent END AS discount_percent,
+       CASE WHEN s.product_id IS NOT NULL THEN s.discount ELSE t.discount END AS discount,
+       CASE WHEN s.product_id IS NOT NULL THEN s.is_sale_off ELSE t.is_sale_off END AS is_sale_off,
+       CASE WHEN s.product_id IS NOT NULL THEN s.source ELSE t.source END AS source,
+       t.uuid AS uuid
+FROM master_products t FULL OUTER JOIN catalog_products s ON t.product_id = s.product_id
+"""
+
+INGEST_BATCH_ID_SQL = """
+SELECT run_id, strftime(timezone('UTC', started_at), '%Y%m%d') AS ingest_id_from_start,
+       coalesce(strftime(timezone('UTC', started_at), '%Y%m%d') = ingest_id, false) AS matches
+FROM crawl_runs
+"""
+
+WATERMARK_ADVANCE_SQL = """
+WITH ran AS (SELECT source, max(CASE WHEN close_reason = 'finished' AND published_at IS NOT NULL
+                                     THEN CAST(timezone('UTC', started_at) AS DATE) END) AS ran
+             FROM crawl_runs GROUP BY source)
+SELECT coalesce(w.source, r.source) AS source,
+       CASE WHEN w.last_mod IS NULL THEN r.ran WHEN r.ran IS NULL THEN w.last_mod
+            ELSE greatest(w.last_mod, r.ran) END AS last_mod
+FROM watermarks w FULL OUTER JOIN ran r ON w.source = r.source
+"""
+
+_AS_OF_SQL = "(strptime((SELECT max(ingest_id) FROM landing_records), '%Y%m%d') + INTERVAL 1 DAY)"
+
+STALE_PRODUCTS_SQL = f"""
+WITH seen AS (SELECT json_extract_string(line, '$.product_id') AS product_id,
+                     max(json_extract_string(line, '$.crawled_at')) AS landed_at
+              FROM landing_records WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+              GROUP BY 1),
+j AS (SELECT c.product_id, c.category,
+             CASE WHEN s.landed_at IS NULL OR c.crawled_at >= s.landed_at THEN c.crawled_at
+                  ELSE s.landed_at END AS last_seen
+      FROM catalog_products c LEFT JOIN seen s USING (product_id))
+SELECT product_id, category, last_seen FROM j
+WHERE last_seen < strftime({_AS_OF_SQL} - INTERVAL 30 DAY, '%Y-%m-%d %H:%M:%S')
+"""
+
+# Replay of every landed batch onto the common table, reduced to the columns
+# the sale summary needs: per batch the latest line of each product, then per
+# column the value of the latest batch where it is not NULL.
+SALE_SUMMARY_BY_CATEGORY_SQL = """
+WITH lines AS (
+    SELECT source, ingest_id, line FROM landing_records
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+),
+parsed AS (
+    SELECT source, ingest_id, line,
+           json_extract_string(line, '$.product_id') AS product_id,
+           json_extract_string(line, '$.crawled_at') AS crawled_at,
+           json_extract_string(line, '$.category') AS category,
+           CASE WHEN regexp_full_match(trim(json_extract_string(line, '$.price_origin')), '[+-]?[0-9]+([.][0-9]+)?')
+                THEN CAST(trim(json_extract_string(line, '$.price_origin')) AS DOUBLE) END AS o,
+           CASE WHEN regexp_full_match(trim(json_extract_string(line, '$.price_present')), '[+-]?[0-9]+([.][0-9]+)?')
+                THEN CAST(trim(json_extract_string(line, '$.price_present')) AS DOUBLE) END AS p
+    FROM lines
+),
+per_batch AS (
+    SELECT product_id, category, o - p AS discount, (o - p) > 0 AS is_sale_off, ingest_id || '|' || source AS ord,
+           row_number() OVER (PARTITION BY source, ingest_id, product_id
+                              ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
+    FROM parsed WHERE product_id IS NOT NULL AND trim(product_id) <> ''
+),
+rows AS (
+    SELECT product_id, category, discount, is_sale_off, '' AS ord FROM catalog_products
+    UNION ALL
+    SELECT product_id, category, discount, is_sale_off, ord FROM per_batch WHERE rn = 1
+),
+final AS (
+    SELECT product_id,
+           arg_max(category, ord) FILTER (WHERE category IS NOT NULL) AS category,
+           arg_max(discount, ord) FILTER (WHERE discount IS NOT NULL) AS discount,
+           arg_max(is_sale_off, ord) FILTER (WHERE is_sale_off IS NOT NULL) AS is_sale_off
+    FROM rows GROUP BY product_id
+)
+SELECT category, count(*) AS products, count(*) FILTER (WHERE is_sale_off) AS on_sale,
+       coalesce(sum(discount) FILTER (WHERE is_sale_off), 0.0) AS total_discount
+FROM final GROUP BY category
+"""

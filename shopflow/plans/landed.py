@@ -273,3 +273,119 @@ def reviews_exploded(spark: SparkSession, root: str) -> DataFrame:
         F.col("r.review_best_rating").alias("best_rating"),
         F.col("r.review_rating_value").alias("rating_value"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement reads the stored tables as views named after them and states
+# what the query of the same name returns; tests compare the two.
+
+_LINES_SQL = """
+lines AS (
+    SELECT source, ingest_id, line FROM landing_records
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+)"""
+
+_PRICE_SQL = (
+    "CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+([.][0-9]+)?') "
+    "THEN CAST(trim({x}) AS DOUBLE) END"
+)
+_ORIGIN = _PRICE_SQL.format(x="json_extract_string(line, '$.price_origin')")
+_PRESENT = _PRICE_SQL.format(x="json_extract_string(line, '$.price_present')")
+
+CAST_PRICES_SQL = f"""
+WITH {_LINES_SQL}
+SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+       json_extract_string(line, '$.price_origin') AS price_origin_text,
+       json_extract_string(line, '$.price_present') AS price_present_text,
+       {_ORIGIN} AS price_origin, {_PRESENT} AS price_present
+FROM lines
+"""
+
+DISCOUNT_AMOUNT_SQL = f"""
+WITH {_LINES_SQL}
+SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+       {_ORIGIN} AS price_origin, {_PRESENT} AS price_present, {_ORIGIN} - {_PRESENT} AS discount
+FROM lines
+"""
+
+DISCOUNT_PERCENT_SQL = f"""
+WITH {_LINES_SQL},
+p AS (SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+             {_ORIGIN} AS price_origin, {_PRESENT} AS price_present FROM lines)
+SELECT source, ingest_id, product_id, price_origin, price_present,
+       CASE WHEN price_origin <> 0
+            THEN format('{{:,.2f}}', (price_origin - price_present) / price_origin * 100) END AS discount_percent
+FROM p
+"""
+
+SALE_FLAG_SQL = f"""
+WITH {_LINES_SQL}
+SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+       {_ORIGIN} - {_PRESENT} AS discount, ({_ORIGIN} - {_PRESENT}) > 0 AS is_sale_off
+FROM lines
+"""
+
+REVIEWS_COUNT_SQL = f"""
+WITH {_LINES_SQL}
+SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+       CAST(CASE json_type(line, '$.review')
+            WHEN 'ARRAY' THEN json_array_length(line, '$.review')
+            WHEN 'OBJECT' THEN CASE WHEN json_type(line, '$.review.author.name') = 'ARRAY'
+                                    THEN json_array_length(line, '$.review.author.name') ELSE 1 END
+            ELSE 0 END AS INTEGER) AS reviews_count
+FROM lines
+"""
+
+LANDING_DUPLICATES_SQL = f"""
+WITH {_LINES_SQL},
+k AS (SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id, line FROM lines)
+SELECT source, ingest_id, product_id, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
+       count(*) - count(DISTINCT line) AS exact_repeats
+FROM k
+WHERE product_id IS NOT NULL AND trim(product_id) <> ''
+GROUP BY source, ingest_id, product_id
+HAVING count(*) > 1
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH {_LINES_SQL},
+k AS (SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+             json_extract_string(line, '$.crawled_at') AS crawled_at, line,
+             {_ORIGIN} AS price_origin, {_PRESENT} AS price_present FROM lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, ingest_id, product_id
+                                   ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
+      FROM k WHERE product_id IS NOT NULL AND trim(product_id) <> '')
+SELECT source, ingest_id, product_id, crawled_at, price_origin, price_present FROM r WHERE rn = 1
+"""
+
+PRICE_CHANGES_SQL = f"""
+WITH h AS ({PRICE_HISTORY_SQL}),
+o AS (SELECT source, product_id, ingest_id, price_present AS new_price,
+             lag(price_present) OVER (PARTITION BY source, product_id ORDER BY ingest_id) AS old_price
+      FROM h WHERE price_present IS NOT NULL)
+SELECT source, product_id, ingest_id, old_price, new_price,
+       CASE WHEN old_price <> 0 THEN (new_price - old_price) / old_price * 100 END AS change_pct
+FROM o WHERE old_price IS NOT NULL AND old_price <> new_price
+"""
+
+_LATEST_BATCH_SQL = """
+latest AS (SELECT ingest_id, source FROM landing_records ORDER BY ingest_id DESC, source DESC LIMIT 1)"""
+
+DISTINCT_CATEGORIES_SQL = f"""
+WITH {_LINES_SQL}, {_LATEST_BATCH_SQL}
+SELECT DISTINCT json_extract_string(line, '$.category') AS category
+FROM lines JOIN latest USING (source, ingest_id)
+WHERE json_extract_string(line, '$.category') IS NOT NULL
+"""
+
+LATEST_PER_KEY_SQL = f"""
+WITH {_LINES_SQL}, {_LATEST_BATCH_SQL},
+k AS (SELECT json_extract_string(line, '$.product_id') AS product_id,
+             json_extract_string(line, '$.crawled_at') AS crawled_at,
+             json_extract_string(line, '$.product_name') AS product_name, line,
+             {_ORIGIN} AS price_origin, {_PRESENT} AS price_present
+      FROM lines JOIN latest USING (source, ingest_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
+      FROM k WHERE product_id IS NOT NULL AND trim(product_id) <> '')
+SELECT product_id, crawled_at, product_name, price_origin, price_present FROM r WHERE rn = 1
+"""

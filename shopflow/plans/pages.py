@@ -216,3 +216,39 @@ def spec_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Products per distinct specification value, label and category, on latest pages."""
     return _spec_rows(latest_records(spark, root)).groupBy("category", "spec_group", "label", "value").agg(
         F.count(F.lit(1)).alias("products"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement reads the stored tables as views named after them and states
+# what the query of the same name returns; tests compare the two.
+
+_PATH_SQL = "regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1)"
+_SEGMENTS_SQL = f"list_filter(string_split({_PATH_SQL}, '/'), lambda s: s <> '')"
+
+URL_PRODUCT_KEY_SQL = f"""
+SELECT page_id, url, {_SEGMENTS_SQL}[1] AS category, {_SEGMENTS_SQL}[2] AS product_id FROM product_pages
+"""
+
+URLS_PER_PRODUCT_SQL = f"""
+WITH k AS (SELECT url, fetched_at, {_SEGMENTS_SQL}[1] AS category, {_SEGMENTS_SQL}[2] AS product_id
+           FROM product_pages)
+SELECT category, product_id, count(DISTINCT url) AS urls, count(*) AS fetches,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM k WHERE product_id IS NOT NULL GROUP BY category, product_id
+"""
+
+_TAG_SQL = (
+    "regexp_extract(html, '<[A-Za-z][^>]*?\\sid\\s*=\\s*(?:\"{v}\"|''{v}'')[^>]*>', 0)"
+)
+_VALUE_SQL = "regexp_extract({tag}, '\\svalue\\s*=\\s*(\"[^\"]*\"|''[^'']*'')', 1)"
+
+HTML_PRICE_ATTRS_SQL = f"""
+WITH t AS (SELECT page_id, {_TAG_SQL.format(v="PriceOriginGTM")} AS o_tag,
+                  {_TAG_SQL.format(v="DisPriceGTM")} AS p_tag
+           FROM product_pages WHERE html IS NOT NULL),
+v AS (SELECT page_id, {_VALUE_SQL.format(tag="o_tag")} AS o, {_VALUE_SQL.format(tag="p_tag")} AS p FROM t)
+SELECT page_id,
+       CASE WHEN o <> '' THEN substr(o, 2, length(o) - 2) END AS price_origin,
+       CASE WHEN p <> '' THEN substr(p, 2, length(p) - 2) END AS price_present
+FROM v
+"""
