@@ -400,4 +400,9 @@ def apply_batches_tracked(
         return F.col(c)
 
     order = F.struct(*[F.col("__o_" + c).alias(c) for c in cols]).alias(ORDER_COL)
-    return grouped.select(F.col(key), *[out(c).alias(c) for c in cols], order).select(*target.columns, ORDER_COL)
+    merged = grouped.select(F.col(key), *[out(c).alias(c) for c in cols], order).select(*target.columns, ORDER_COL)
+    # Rows without a key never match; they stay as they are.
+    order_type_all = merged.schema[ORDER_COL].dataType
+    null_keys = t.where(F.col(key).isNull()).select(
+        *target.columns, F.struct(*[F.col("__o_" + c).alias(c) for c in cols]).cast(order_type_all).alias(ORDER_COL))
+    return merged.unionByName(null_keys)
