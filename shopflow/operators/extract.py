@@ -18,6 +18,7 @@ from shopflow.functions import jsonvals as J
 from shopflow.functions import times as T
 from shopflow.functions.text import slugify, strip_runs
 from shopflow.operators import spec_boxes
+from shopflow.operators.boundary import evaluate_once
 from shopflow.operators.spec_boxes import BOXES_TYPE, boxes_mapper
 from shopflow.profile import DEFAULT_PROFILE, StoreProfile
 
@@ -72,7 +73,7 @@ def _attr_pattern(name: str, value: str) -> str:
 
 def element_tag(html: Column | str, element_id: str) -> Column:
     """The opening tag of the first element whose id is exactly ``element_id``."""
-    return F.regexp_substr(_c(html), F.lit(r"<[A-Za-z][^>]*?" + _attr_pattern("id", element_id) + r"[^>]*>"))
+    return F.regexp_substr(_c(html), F.lit(r"<[A-Za-z][^<>]*" + _attr_pattern("id", element_id) + r"[^<>]*>"))
 
 
 def attr_value(tag: Column, name: str) -> Column:
@@ -137,7 +138,7 @@ def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_
     """
     html = F.col("html")
     cat, pid = url_product_key("url")
-    origin, present = html_price_attrs(html, profile)
+    # Each expensive expression is its own projection step, so it runs once.
     stage = pages.select(
         "page_id", "url", "status", "fetched_at",
         *(["html"] if keep_html else []),
@@ -145,21 +146,30 @@ def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_
         profile.source_of_url(F.col("url")).alias("source"),
         T.utc_text("fetched_at").alias("crawled_at"),
         cat.alias("category"), pid.alias("product_id"),
-        origin.alias("price_origin"), present.alias("price_present"),
+        element_tag(html, profile.price_origin_id).alias("_o_tag"),
+        element_tag(html, profile.price_present_id).alias("_p_tag"),
         jsonld_text(html, profile).alias("_ld_text"),
         (html.isNull() | (F.col("status") < 200) | (F.col("status") > 299)).alias("_http_error"),
     )
-    ld = J.parse_object(F.col("_ld_text"))
-    fields = jsonld_fields(ld)
-    with_ld = stage.select("*", *[c.alias(n) for n, c in fields.items()], ld.isNotNull().alias("_ld_ok"))
+    parsed = stage.select(
+        "*",
+        attr_value(F.col("_o_tag"), "value").alias("price_origin"),
+        attr_value(F.col("_p_tag"), "value").alias("price_present"),
+        J.parse_object(F.col("_ld_text")).alias("_ld"),
+    ).drop("_o_tag", "_p_tag")
+    fields = jsonld_fields(F.col("_ld"))
+    with_ld = parsed.select("*", *[c.alias(n) for n, c in fields.items()])
     reason = (
         F.when(F.col("_http_error"), F.lit("http_error"))
         .when(F.col("product_id").isNull(), F.lit("bad_url"))
         .when(F.col("_ld_text").isNull(), F.lit("no_jsonld"))
-        .when(~F.col("_ld_ok"), F.lit("bad_jsonld"))
+        .when(F.col("_ld").isNull(), F.lit("bad_jsonld"))
         .when(F.col("bad_shape"), F.lit("bad_shape"))
     )
-    return with_ld.select("*", reason.alias("reason")).drop("_ld_text", "_http_error", "_ld_ok")
+    out = with_ld.select("*", reason.alias("reason")).drop("_ld_text", "_http_error", "_ld")
+    first = ["page_id", "url", "status", "fetched_at"] + (["html"] if keep_html else []) + list(extra) + [
+        "source", "crawled_at", "category", "product_id", "price_origin", "price_present"]
+    return evaluate_once(out.select(*first, *[c for c in out.columns if c not in first]))
 
 
 def with_boxes(df: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, drop_html: bool = True) -> DataFrame:
@@ -207,25 +217,28 @@ def incomplete_pairs(boxes: Column) -> Column:
     return F.coalesce(total - kept, F.lit(0))
 
 
-def spec_maps(boxes: Column) -> Column:
-    """``map<group slug, map<label slug, value>>`` of a page's boxes.
+def add_spec_maps(df: DataFrame, boxes: str = "boxes", out: str = "specs") -> DataFrame:
+    """Add ``map<group slug, map<label slug, value>>`` of a page's boxes.
 
     Boxes with one group slug merge; a repeated label keeps the value of the
     later item in document order; a box without surviving pairs still gives
-    its group, as an empty map when nothing else fills it.
+    its group, as an empty map when nothing else fills it. Each step is its
+    own projection, so every array is computed once per page: walking the
+    cleaned pairs backwards, the first value seen for a (group, label) is the
+    document's last one.
     """
-    slugged = F.transform(
-        boxes, lambda b: F.struct(slugify(b["spec_group"]).alias("g"), _clean_items(b).alias("items"))
-    )
-    groups = F.array_distinct(F.transform(slugged, lambda b: b["g"]))
-
-    def labels_of(g: Column) -> Column:
-        entries = F.flatten(F.transform(F.filter(slugged, lambda b: b["g"] == g), lambda b: b["items"]))
-        keys = F.array_distinct(F.transform(entries, lambda e: e["label"]))
-        vals = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["label"] == k), -1)["value"])
-        return F.map_from_arrays(keys, vals)
-
-    return F.map_from_arrays(groups, F.transform(groups, labels_of))
+    s1 = df.withColumn("_sb", F.transform(
+        F.col(boxes), lambda b: F.struct(slugify(b["spec_group"]).alias("g"), _clean_items(b).alias("items"))))
+    s2 = s1.withColumn("_groups", F.array_distinct(F.transform("_sb", lambda b: b["g"]))).withColumn(
+        "_pairs", F.flatten(F.transform("_sb", lambda b: F.transform(
+            b["items"], lambda it: F.struct(F.concat(b["g"], F.lit("\u0001"), it["label"]).alias("k"),
+                                            b["g"].alias("g"), it["label"].alias("label"), it["value"].alias("value"))))))
+    s3 = s2.withColumn("_pairs", F.reverse("_pairs")).withColumn(
+        "_keys", F.array_distinct(F.transform("_pairs", lambda e: e["k"])))
+    s4 = s3.withColumn("_last", F.transform("_keys", lambda k: F.filter("_pairs", lambda e: e["k"] == k)[0]))
+    folded = F.map_from_arrays(F.col("_groups"), F.transform("_groups", lambda g: F.map_from_entries(F.transform(
+        F.filter("_last", lambda e: e["g"] == g), lambda e: F.struct(e["label"], e["value"])))))
+    return s4.withColumn(out, folded).drop("_sb", "_groups", "_pairs", "_keys", "_last")
 
 
 def explode_pairs(df: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
@@ -255,7 +268,7 @@ def clean_pairs(pairs: DataFrame) -> DataFrame:
 
 def records(fields_with_boxes: DataFrame) -> DataFrame:
     """Product records of usable pages (reason NULL), with specs maps."""
-    ok = fields_with_boxes.where(F.col("reason").isNull())
-    specs = F.coalesce(spec_maps(F.col("boxes")), F.create_map().cast("map<string,map<string,string>>"))
+    ok = add_spec_maps(fields_with_boxes.where(F.col("reason").isNull()), "boxes", "_specs")
+    specs = F.coalesce(F.col("_specs"), F.create_map().cast("map<string,map<string,string>>"))
     return ok.select(*[c for c in RECORD_COLUMNS if c != "specs"], specs.alias("specs"),
                      *[c for c in ok.columns if c in ("fetched_at",)])

@@ -147,8 +147,8 @@ def extract_batch(
         stage_path = f"{warehouse.root}/_extract_stage/source={source}/ingest_id={ingest_id}"
         staged.write.mode("overwrite").parquet(stage_path)
         staged = spark.read.parquet(stage_path)
-    ok = staged.where("reason IS NULL")
-    specs = F.coalesce(X.spec_maps(F.col("boxes")), F.create_map().cast("map<string,map<string,string>>"))
+    ok = X.add_spec_maps(staged.where("reason IS NULL"), "boxes", "_specs")
+    specs = F.coalesce(F.col("_specs"), F.create_map().cast("map<string,map<string,string>>"))
     records = ok.select("ingest_id", F.col("_lastmod").alias("lastmod"),
                         *[c for c in X.RECORD_COLUMNS if c != "specs"], specs.alias("specs")).select(*EXTRACT_COLUMNS)
     rejects = staged.where("reason IS NOT NULL").select("page_id", "url", "reason", F.lit(source).alias("source"),

@@ -131,7 +131,7 @@ def spec_pairs_clean(spark: SparkSession, root: str) -> DataFrame:
 def spec_group_maps(spark: SparkSession, root: str) -> DataFrame:
     """Each page's specification groups as a map of label maps."""
     df = _parsed_pages(spark, root).where(F.size("boxes") > 0)
-    return df.select("page_id", X.spec_maps(F.col("boxes")).alias("specs"))
+    return X.add_spec_maps(df, "boxes", "specs").select("page_id", "specs")
 
 
 def fields(spark: SparkSession, root: str, keep_html: bool = False) -> DataFrame:
@@ -192,8 +192,8 @@ def latest_records(spark: SparkSession, root: str) -> DataFrame:
     usable = fields(spark, root, keep_html=True).where("reason IS NULL").select(
         "category", "product_id", "page_id", "fetched_at", "html")
     chosen = M.latest_per_key(usable, ["category", "product_id"], ["fetched_at", "page_id"])
-    parsed = X.with_boxes(chosen)
-    specs = F.coalesce(X.spec_maps(F.col("boxes")), F.create_map().cast("map<string,map<string,string>>"))
+    parsed = X.add_spec_maps(X.with_boxes(chosen), "boxes", "_specs")
+    specs = F.coalesce(F.col("_specs"), F.create_map().cast("map<string,map<string,string>>"))
     return parsed.select("category", "product_id", "page_id", "fetched_at", specs.alias("specs"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsonvals as J
+from shopflow.operators.boundary import evaluate_once
 
 # Keys of a landed record with a fixed meaning; every other key whose value
 # is an object is a specification group.
@@ -79,8 +80,12 @@ def batch_lines(lines: DataFrame, source: str, ingest_id: str) -> DataFrame:
 
 
 def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Keep lines holding a JSON object and add their parse as VARIANT ``_v``."""
-    return lines.withColumn("_v", J.parse_object(F.col(line_col))).where(F.col("_v").isNotNull())
+    """Keep lines holding a JSON object and add their parse as VARIANT ``_v``.
+
+    Each line is parsed once: the test for an object runs on the parsed value.
+    """
+    parsed = evaluate_once(lines.withColumn("_v", J.parse_object(F.col(line_col))))
+    return parsed.where(F.col("_v").isNotNull())
 
 
 def specs_of(v: Column) -> Column:

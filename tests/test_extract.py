@@ -54,7 +54,7 @@ def test_minimal_page_record(spark):
 
 def test_spec_maps_merge_groups_and_keep_last_label(spark):
     df = spark.createDataFrame([(1, BOXES)], "page_id long, html string")
-    got = X.with_boxes(df).select(X.spec_maps(F.col("boxes")).alias("m"), X.incomplete_pairs(F.col("boxes")).alias("d")).first()
+    got = X.add_spec_maps(X.with_boxes(df), "boxes", "m").select("m", X.incomplete_pairs(F.col("boxes")).alias("d")).first()
     assert got.m == {"thong_so_ky_thuat": {"cong_nghe_man_hinh": "OLED", "ram": "12 GB", "hang": "Acme"},
                      "empty_box": {}}
     assert got.d == 0
