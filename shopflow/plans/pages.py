@@ -8,7 +8,7 @@ product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import times as T
@@ -203,13 +203,23 @@ def _spec_rows(recs: DataFrame) -> DataFrame:
 
 
 def spec_coverage_by_category(spark: SparkSession, root: str) -> DataFrame:
-    """How often each specification label is filled per category, on latest pages."""
+    """How often each specification label is filled per category, on latest pages.
+
+    One ``rollup`` over the exploded records gives both the per-label counts
+    and the records per category (records without specs stay in through
+    ``explode_outer``); a window over that small result attaches the category
+    total, so the pages are parsed once.
+    """
     recs = latest_records(spark, root)
-    kept = recs.groupBy("category").agg(F.count(F.lit(1)).alias("_kept"))
-    counts = _spec_rows(recs).groupBy("category", "spec_group", "label").agg(F.count(F.lit(1)).alias("products"))
-    j = counts.join(kept, counts["category"].eqNullSafe(kept["category"]))
-    return j.select(counts["category"], "spec_group", "label", "products",
-                    (F.col("products") / F.col("_kept")).alias("share"))
+    g = recs.select("category", "product_id", F.explode_outer("specs").alias("spec_group", "_labels"))
+    rows = g.select("category", "product_id", "spec_group", F.explode_outer("_labels").alias("label", "value"))
+    agg = rows.rollup("category", "spec_group", "label").agg(
+        F.count("label").alias("products"), F.count_distinct("product_id").alias("_records"),
+        F.grouping_id().alias("_level"))
+    per_category = F.max(F.when(F.col("_level") == 3, F.col("_records"))).over(Window.partitionBy("category"))
+    out = agg.where(F.col("_level").isin(0, 3)).select("*", per_category.alias("_kept"))
+    return out.where((F.col("_level") == 0) & F.col("label").isNotNull()).select(
+        "category", "spec_group", "label", "products", (F.col("products") / F.col("_kept")).alias("share"))
 
 
 def spec_value_counts(spark: SparkSession, root: str) -> DataFrame:
