@@ -110,19 +110,23 @@ def batch_change_kinds(spark: SparkSession, root: str, source: str | None = None
     return j.select("product_id", kind.alias("kind"))
 
 
-def replay_common(target: DataFrame, all_lines: DataFrame, as_of) -> DataFrame:
+def replay_common(target: DataFrame, all_lines: DataFrame, as_of, columns: list[str] | None = None) -> DataFrame:
     """The common table after applying every batch of ``all_lines`` in order.
 
     Batches apply in ascending ``(ingest_id, source)``. Each batch is first
     reduced to its latest row per product (the rows a sequential publish would
-    merge), then all batches merge in one ``apply_batches`` aggregation.
+    merge), then all batches merge in one ``apply_batches`` aggregation. The
+    merge works column by column, so ``columns`` may restrict the replay to the
+    columns a report needs (with ``product_id``) without changing their values.
     """
+    keep = N.COMMON_COLUMNS if columns is None else ["product_id"] + [c for c in columns if c != "product_id"]
     rows = M.non_blank_key(N.normalized_lines(all_lines, as_of, keep_line=True))
     per_batch = M.latest_per_key(
-        rows.select(*N.COMMON_COLUMNS, "ingest_id", "line"), ["source", "ingest_id", "product_id"],
-        ["crawled_at", "line"])
-    seq = per_batch.select(*N.COMMON_COLUMNS, F.struct("ingest_id", "source").alias("__order"))
-    return M.apply_batches(target, seq, "product_id", "__order", {"created_at": F.lit(T.as_of_text(as_of))})
+        rows.select(*dict.fromkeys(keep + ["source", "ingest_id", "crawled_at", "line"])),
+        ["source", "ingest_id", "product_id"], ["crawled_at", "line"])
+    seq = per_batch.select(*keep, F.struct("ingest_id", "source").alias("__order"))
+    table = target if columns is None else target.select(*keep, *[c for c in ("created_at",) if c in target.columns])
+    return M.apply_batches(table, seq, "product_id", "__order", {"created_at": F.lit(T.as_of_text(as_of))})
 
 
 def replay_batches_common(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -134,7 +138,9 @@ def replay_batches_common(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def sale_summary_by_category(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Products, products on sale and their total discount per category, after replay."""
-    table = replay_batches_common(spark, root, as_of)
+    all_lines = lines(spark, root)
+    as_of = as_of or default_as_of(all_lines)
+    table = replay_common(catalog(spark, root), all_lines, as_of, ["category", "discount", "is_sale_off"])
     on_sale = F.col("is_sale_off") == F.lit(True)
     return table.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"),
