@@ -34,7 +34,8 @@ def sitemap_index_expand(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.from_xml(F.col("xml"), "sitemap array<struct<loc:string>>").alias("d"),
     )
-    return idx.select("doc_id", F.posexplode("d.sitemap").alias("p", "s")).select(
+    # pos counts every sitemap element; elements without a loc give no row.
+    return idx.select("doc_id", F.posexplode("d.sitemap").alias("p", "s")).where(F.col("s.loc").isNotNull()).select(
         "doc_id", (F.col("p") + 1).cast("int").alias("pos"), strip_runs(F.col("s.loc"), "").alias("child_url")
     )
 
