@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.session import checkpoint_dir
+
 _SRC = "__src_"
 _IN_T = "__in_target"
 _IN_S = "__in_source"
@@ -167,6 +169,11 @@ def upsert_coalesce(
     """
     insert_only = dict(insert_only or {"created_at": None})
     target = evolve_schema(target, source)
+    if strategy in ("auto", "broadcast"):
+        # The batch feeds the size check and three plan branches; write it once
+        # to the shared checkpoint folder instead of recomputing it each time.
+        checkpoint_dir(source.sparkSession)
+        source = source.checkpoint(eager=True)
     if strategy == "auto":
         strategy = "broadcast" if _fits_broadcast(source, max_broadcast_rows, max_broadcast_bytes) else "shuffle"
     if strategy == "shuffle":
