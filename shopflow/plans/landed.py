@@ -275,6 +275,23 @@ def reviews_exploded(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and landed day: products observed, those with a selling
+    price, and their mean selling price.
+
+    Each (storefront, product) counts once a day, with its latest line of the
+    batch (as ``latest_per_key`` chooses); lines without a category are left out.
+    """
+    rows = _all_normalized(spark, root).select(
+        "source", "ingest_id", "product_id", "category", "crawled_at", "line", "price_present")
+    latest = M.latest_per_key(rows, ["source", "ingest_id", "product_id"], ["crawled_at", "line"])
+    return latest.where("category IS NOT NULL").groupBy("category", "ingest_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count("price_present").alias("priced"),
+        F.avg("price_present").alias("avg_price"),
+    )
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 # Each statement reads the stored tables as views named after them and states
 # what the query of the same name returns; tests compare the two.
@@ -389,3 +406,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY crawled_at D
       FROM k WHERE product_id IS NOT NULL AND trim(product_id) <> '')
 SELECT product_id, crawled_at, product_name, price_origin, price_present FROM r WHERE rn = 1
 """
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH {_LINES_SQL},
+k AS (SELECT source, ingest_id, json_extract_string(line, '$.product_id') AS product_id,
+             json_extract_string(line, '$.category') AS category,
+             json_extract_string(line, '$.crawled_at') AS crawled_at, line, {_PRESENT} AS price_present
+      FROM lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, ingest_id, product_id
+                                   ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
+      FROM k WHERE product_id IS NOT NULL AND trim(product_id) <> '')
+SELECT category, ingest_id, count(*) AS products, count(price_present) AS priced, avg(price_present) AS avg_price
+FROM r WHERE rn = 1 AND category IS NOT NULL GROUP BY category, ingest_id
+"""

@@ -32,6 +32,7 @@ REFERENCE = [
     (L.sale_flag, L.SALE_FLAG_SQL),
     (C.ingest_batch_id, C.INGEST_BATCH_ID_SQL),
     (L.reviews_count, L.REVIEWS_COUNT_SQL),
+    (L.category_price_index, L.CATEGORY_PRICE_INDEX_SQL),
 ]
 
 
