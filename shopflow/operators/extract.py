@@ -178,7 +178,14 @@ def with_boxes(df: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, drop_html
     schema = ", ".join(fields + [f"boxes {BOXES_TYPE}"])
     # Ship the parser with the task, so executors need no installed package.
     cloudpickle.register_pickle_by_value(spec_boxes)
-    return df.mapInArrow(boxes_mapper("html", profile.spec_box_class, profile.default_spec_group, drop_html), schema)
+    # Only the part of the page from the first tag naming the box class can
+    # hold a box: cut the head off in the JVM so less text crosses to Python.
+    cls = profile.spec_box_class.replace(".", r"\.")
+    start = F.regexp_instr(F.col("html"), F.lit(r"<[^<>]*" + cls))
+    trimmed = F.when(start > 0, F.substring(F.col("html"), start, F.lit(2**31 - 1))).otherwise(F.lit(""))
+    trimmed_df = df.withColumn("html", F.when(F.col("html").isNotNull(), trimmed))
+    return trimmed_df.mapInArrow(
+        boxes_mapper("html", profile.spec_box_class, profile.default_spec_group, drop_html), schema)
 
 
 # ------------------------------------------------------------ boxes -> pairs and maps

@@ -26,6 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shopf
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Local runs read few, large files: cheaper file opens give more splits.
+        .config("spark.sql.files.openCostInBytes", str(1024 * 1024))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
