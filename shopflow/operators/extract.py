@@ -138,38 +138,39 @@ def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_
     """
     html = F.col("html")
     cat, pid = url_product_key("url")
-    # Each expensive expression is its own projection step, so it runs once.
+    # The JSON-LD regex and parse decide the reject reason; they run once,
+    # before a boundary no filter is pushed below. Everything else is derived
+    # after it, so a job that does not use a field never computes it.
     stage = pages.select(
-        "page_id", "url", "status", "fetched_at",
-        *(["html"] if keep_html else []),
-        *extra,
+        "page_id", "url", "status", "fetched_at", "html", *extra,
         profile.source_of_url(F.col("url")).alias("source"),
         T.utc_text("fetched_at").alias("crawled_at"),
         cat.alias("category"), pid.alias("product_id"),
-        element_tag(html, profile.price_origin_id).alias("_o_tag"),
-        element_tag(html, profile.price_present_id).alias("_p_tag"),
         jsonld_text(html, profile).alias("_ld_text"),
         (html.isNull() | (F.col("status") < 200) | (F.col("status") > 299)).alias("_http_error"),
     )
-    parsed = stage.select(
-        "*",
-        attr_value(F.col("_o_tag"), "value").alias("price_origin"),
-        attr_value(F.col("_p_tag"), "value").alias("price_present"),
+    parsed = evaluate_once(stage.select(
+        *[c for c in stage.columns if c != "_ld_text"],
+        F.col("_ld_text").isNull().alias("_no_ld"),
         J.parse_object(F.col("_ld_text")).alias("_ld"),
-    ).drop("_o_tag", "_p_tag")
+    ))
     fields = jsonld_fields(F.col("_ld"))
-    with_ld = parsed.select("*", *[c.alias(n) for n, c in fields.items()])
     reason = (
         F.when(F.col("_http_error"), F.lit("http_error"))
         .when(F.col("product_id").isNull(), F.lit("bad_url"))
-        .when(F.col("_ld_text").isNull(), F.lit("no_jsonld"))
+        .when(F.col("_no_ld"), F.lit("no_jsonld"))
         .when(F.col("_ld").isNull(), F.lit("bad_jsonld"))
-        .when(F.col("bad_shape"), F.lit("bad_shape"))
+        .when(fields["bad_shape"], F.lit("bad_shape"))
     )
-    out = with_ld.select("*", reason.alias("reason")).drop("_ld_text", "_http_error", "_ld")
-    first = ["page_id", "url", "status", "fetched_at"] + (["html"] if keep_html else []) + list(extra) + [
-        "source", "crawled_at", "category", "product_id", "price_origin", "price_present"]
-    return evaluate_once(out.select(*first, *[c for c in out.columns if c not in first]))
+    out = parsed.select(
+        "page_id", "url", "status", "fetched_at", *(["html"] if keep_html else []), *extra,
+        "source", "crawled_at", "category", "product_id",
+        attr_value(element_tag(html, profile.price_origin_id), "value").alias("price_origin"),
+        attr_value(element_tag(html, profile.price_present_id), "value").alias("price_present"),
+        *[c.alias(n) for n, c in fields.items()],
+        reason.alias("reason"),
+    )
+    return out
 
 
 def with_boxes(df: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, drop_html: bool = True) -> DataFrame:
