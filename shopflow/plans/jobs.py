@@ -21,7 +21,6 @@ Warehouse layout::
 
 from __future__ import annotations
 
-import datetime as _dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession

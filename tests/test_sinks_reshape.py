@@ -76,3 +76,28 @@ def test_category_column_sets_and_label_columns(spark):
     wide = {r.product_id: r for r in RS.specs_to_columns(df, ["category", "product_id"]).collect()}
     assert wide["p1"].ram == "8" and wide["p2"].ram == "16"
     assert F is not None
+
+
+def test_scan_table_and_csv_sink(spark, tmp_dir):
+    from shopflow.sources.tables import scan_table
+
+    people = spark.createDataFrame([("An", 30), ("Bình", None)], "name string, age bigint")
+    SK.write_csv_overwrite(people, f"{tmp_dir}/csv")
+    SK.write_csv_overwrite(people, f"{tmp_dir}/csv")
+    back = scan_table(spark, f"{tmp_dir}/csv", "csv", "name string, age bigint")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, people.collect()), key=repr)
+    people.write.parquet(f"{tmp_dir}/pq")
+    assert scan_table(spark, f"{tmp_dir}/pq").count() == 2
+
+
+def test_scan_json_batch_has_the_declared_schema(spark):
+    from shopflow.sources import landing
+
+    # Landed lines below are made up for the test.
+    lines = spark.createDataFrame([("alpha", "1", '{"product_id": "p", "price": "12", "g": {"a": 1}}'),
+                                   ("alpha", "1", "[]")], "source string, ingest_id string, line string")
+    out = landing.scan_json_batch(lines)
+    want = spark.createDataFrame([], landing.RAW_SCHEMA_DDL).schema
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in want.fields]
+    row = out.first()
+    assert row.price == 12.0 and row.specs == {"g": {"a": "1"}} and row.brand is None
