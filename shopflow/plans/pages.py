@@ -262,3 +262,62 @@ SELECT page_id,
        CASE WHEN p <> '' THEN substr(p, 2, length(p) - 2) END AS price_present
 FROM v
 """
+
+# Sitemap URL sets read with regular expressions: documents whose root is a
+# urlset in the sitemap namespace, one row per <url> element.
+_URL_ELEMENTS_SQL = """
+docs AS (
+    SELECT doc_id, xml FROM sitemap_docs
+    WHERE regexp_matches(xml, '^\\s*(<\\?xml[^>]*\\?>\\s*)?<urlset\\s[^>]*xmlns\\s*=\\s*["'']http://www\\.sitemaps\\.org/schemas/sitemap/0\\.9["'']')
+),
+elements AS (
+    SELECT doc_id, generate_subscripts(els, 1) AS pos, unnest(els) AS el
+    FROM (SELECT doc_id, regexp_extract_all(xml, '(?s)<url>(.*?)</url>', 1) AS els FROM docs)
+),
+entries AS (
+    SELECT doc_id, CAST(pos AS INTEGER) AS pos,
+           nullif(trim(regexp_extract(el, '(?s)<loc>(.*?)</loc>', 1), ' \t\n\r'), '') AS loc,
+           CASE WHEN regexp_matches(el, '<lastmod>')
+                THEN trim(regexp_extract(el, '(?s)<lastmod>(.*?)</lastmod>', 1), ' \t\n\r') END AS lastmod
+    FROM elements
+)"""
+
+_FRONTIER_SQL = _URL_ELEMENTS_SQL + """,
+allowed AS (
+    SELECT *, lower(regexp_extract(loc, '^https?://([^/?#:]+)', 1)) AS host FROM entries
+    WHERE regexp_matches(lower(loc), '^https?://')
+),
+tagged AS (
+    SELECT *, CASE WHEN host = 'alpha-shop.example' OR host LIKE '%.alpha-shop.example' THEN 'alpha'
+                   WHEN host = 'beta-mart.example' OR host LIKE '%.beta-mart.example' THEN 'beta' END AS source
+    FROM allowed
+),
+frontier AS (
+    SELECT split_part(loc, '#', 1) AS url, max(source) AS source,
+           max(CASE WHEN regexp_matches(lastmod, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN try_strptime(substr(lastmod, 1, 10), '%Y-%m-%d')::DATE END) AS lastmod,
+           count(*) AS entries
+    FROM tagged WHERE source IS NOT NULL GROUP BY 1
+)"""
+
+SITEMAP_URL_ENTRIES_SQL = f"""
+WITH {_URL_ELEMENTS_SQL}
+SELECT doc_id, pos, loc, lastmod FROM entries
+"""
+
+FRONTIER_DEDUP_SQL = f"""
+WITH {_FRONTIER_SQL}
+SELECT url, source, lastmod, entries FROM frontier
+"""
+
+FRONTIER_MISSING_PAGES_SQL = f"""
+WITH {_FRONTIER_SQL}
+SELECT url, source, lastmod FROM frontier f
+WHERE NOT EXISTS (SELECT 1 FROM product_pages p WHERE p.url = f.url)
+"""
+
+WATERMARK_SKIPPED_CHANGES_SQL = f"""
+WITH {_FRONTIER_SQL}
+SELECT f.url, f.source, f.lastmod FROM frontier f JOIN watermarks w ON w.source = f.source
+WHERE w.last_mod IS NOT NULL AND f.lastmod = w.last_mod
+"""

@@ -33,6 +33,10 @@ REFERENCE = [
     (C.ingest_batch_id, C.INGEST_BATCH_ID_SQL),
     (L.reviews_count, L.REVIEWS_COUNT_SQL),
     (L.category_price_index, L.CATEGORY_PRICE_INDEX_SQL),
+    (P.sitemap_url_entries, P.SITEMAP_URL_ENTRIES_SQL),
+    (P.frontier_dedup, P.FRONTIER_DEDUP_SQL),
+    (P.frontier_missing_pages, P.FRONTIER_MISSING_PAGES_SQL),
+    (P.watermark_skipped_changes, P.WATERMARK_SKIPPED_CHANGES_SQL),
 ]
 
 
