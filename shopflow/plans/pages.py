@@ -321,3 +321,39 @@ WITH {_FRONTIER_SQL}
 SELECT f.url, f.source, f.lastmod FROM frontier f JOIN watermarks w ON w.source = f.source
 WHERE w.last_mod IS NOT NULL AND f.lastmod = w.last_mod
 """
+
+FRONTIER_INCREMENTAL_SQL = f"""
+WITH {_FRONTIER_SQL}
+SELECT f.url, f.source, f.lastmod FROM frontier f LEFT JOIN watermarks w ON w.source = f.source
+WHERE w.last_mod IS NULL OR f.lastmod IS NULL OR f.lastmod > w.last_mod
+"""
+
+FRONTIER_PAGE_JOIN_SQL = f"""
+WITH {_FRONTIER_SQL},
+ranked AS (
+    SELECT f.url, f.source, f.lastmod, p.page_id, p.fetched_at, p.status,
+           row_number() OVER (PARTITION BY f.url ORDER BY p.fetched_at DESC, p.page_id DESC) AS rn
+    FROM frontier f JOIN product_pages p ON p.url = f.url
+)
+SELECT url, source, lastmod, page_id, fetched_at, status FROM ranked WHERE rn = 1
+"""
+
+CRAWL_LAG_SQL = f"""
+WITH {_FRONTIER_SQL},
+firsts AS (
+    SELECT f.url, f.source, f.lastmod, min(p.fetched_at) AS first_fetch
+    FROM frontier f JOIN product_pages p ON p.url = f.url
+    WHERE f.lastmod IS NOT NULL AND p.fetched_at >= timezone('UTC', CAST(f.lastmod AS TIMESTAMP))
+    GROUP BY f.url, f.source, f.lastmod
+)
+SELECT url, source, lastmod, first_fetch,
+       (epoch_us(first_fetch) - epoch_us(timezone('UTC', CAST(lastmod AS TIMESTAMP)))) / 3600000000.0 AS lag_hours
+FROM firsts
+"""
+
+DELISTED_PRODUCTS_SQL = f"""
+WITH {_FRONTIER_SQL},
+listed AS (SELECT DISTINCT regexp_replace(split_part(url, '?', 1), '/$', '') AS u FROM frontier)
+SELECT c.product_id, c.category, c.url FROM catalog_products c
+WHERE c.url IS NULL OR regexp_replace(split_part(c.url, '?', 1), '/$', '') NOT IN (SELECT u FROM listed)
+"""

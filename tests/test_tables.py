@@ -37,6 +37,10 @@ REFERENCE = [
     (P.frontier_dedup, P.FRONTIER_DEDUP_SQL),
     (P.frontier_missing_pages, P.FRONTIER_MISSING_PAGES_SQL),
     (P.watermark_skipped_changes, P.WATERMARK_SKIPPED_CHANGES_SQL),
+    (P.frontier_incremental, P.FRONTIER_INCREMENTAL_SQL),
+    (P.frontier_page_join, P.FRONTIER_PAGE_JOIN_SQL),
+    (P.crawl_lag, P.CRAWL_LAG_SQL),
+    (P.delisted_products, P.DELISTED_PRODUCTS_SQL),
 ]
 
 
