@@ -419,3 +419,74 @@ r AS (SELECT *, row_number() OVER (PARTITION BY source, ingest_id, product_id
 SELECT category, ingest_id, count(*) AS products, count(price_present) AS priced, avg(price_present) AS avg_price
 FROM r WHERE rn = 1 AND category IS NOT NULL GROUP BY category, ingest_id
 """
+
+
+def _review_field_sql(path: str) -> str:
+    """JSON value of a review field: element i of a parallel list, else the field."""
+    return (f"CASE WHEN par AND json_type(rv, '{path}') = 'ARRAY' "
+            f"THEN json_extract(rv, '{path}[' || i || ']') ELSE json_extract(rv, '{path}') END")
+
+
+def _rating_sql(j: str) -> str:
+    s = f"trim(replace(json_extract_string({j}, '$'), ',', '.'))"
+    return (f"CASE WHEN json_type({j}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string({j}, '$') AS DOUBLE) "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+([.][0-9]+)?') "
+            f"THEN CAST({s} AS DOUBLE) END")
+
+
+# Each product's latest line over all batches, one row per review (index i).
+_REVIEW_CTES = f"""{_LINES_SQL},
+k AS (SELECT json_extract_string(line, '$.product_id') AS product_id,
+             json_extract_string(line, '$.crawled_at') AS crawled_at, line FROM lines),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                                                       ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
+                          FROM k WHERE product_id IS NOT NULL AND trim(product_id) <> '') WHERE rn = 1),
+r AS (SELECT product_id, line, json_type(line, '$.review') AS t,
+             coalesce(json_type(line, '$.review.author.name') = 'ARRAY', false) AS par,
+             CASE WHEN json_type(line, '$.review') = 'ARRAY' THEN json_array_length(line, '$.review')
+                  WHEN json_type(line, '$.review') = 'OBJECT' AND json_type(line, '$.review.author.name') = 'ARRAY'
+                  THEN json_array_length(line, '$.review.author.name')
+                  WHEN json_type(line, '$.review') = 'OBJECT' THEN 1 ELSE 0 END AS n
+      FROM latest),
+idx AS (SELECT product_id, line, t, par, unnest(range(CAST(n AS BIGINT))) AS i FROM r WHERE n > 0),
+rev AS (SELECT product_id, i, par,
+               CASE WHEN t = 'ARRAY' THEN json_extract(line, '$.review[' || i || ']')
+                    ELSE json_extract(line, '$.review') END AS rv
+        FROM idx),
+vals AS (SELECT product_id, i,
+                {_review_field_sql('$.author.name')} AS a, {_review_field_sql('$.datePublished')} AS d,
+                {_review_field_sql('$.reviewBody')} AS b,
+                {_review_field_sql('$.reviewRating.bestRating')} AS best,
+                {_review_field_sql('$.reviewRating.ratingValue')} AS rating
+         FROM rev)"""
+
+REVIEWS_EXPLODED_SQL = f"""
+WITH {_REVIEW_CTES}
+SELECT product_id, CAST(i + 1 AS INTEGER) AS pos,
+       coalesce(json_extract_string(a, '$'), '') AS author,
+       coalesce(json_extract_string(d, '$'), '') AS date_published,
+       coalesce(json_extract_string(b, '$'), '') AS body,
+       CAST(trunc({_rating_sql('best')}) AS INTEGER) AS best_rating,
+       CAST({_rating_sql('rating')} AS FLOAT) AS rating_value
+FROM vals
+"""
+
+BRAND_RATING_SUMMARY_SQL = f"""
+WITH {_REVIEW_CTES},
+ratings AS (SELECT product_id, count(x) AS rated, sum(CAST(CAST(x AS FLOAT) AS DOUBLE)) AS rating_sum
+            FROM (SELECT product_id, {_rating_sql('rating')} AS x FROM vals) GROUP BY product_id),
+brand_lists AS (
+    SELECT product_id, n,
+           CASE json_type(line, '$.brand')
+                WHEN 'ARRAY' THEN CAST(json_extract(line, '$.brand') AS VARCHAR[])
+                WHEN 'VARCHAR' THEN [json_extract_string(line, '$.brand')] END AS bl
+    FROM r),
+brands AS (SELECT DISTINCT product_id, n, trim(upper(b)) AS brand
+           FROM (SELECT product_id, n, unnest(bl) AS b FROM brand_lists)
+           WHERE b IS NOT NULL AND trim(b) <> '')
+SELECT brand, count(*) AS products, CAST(sum(n) AS BIGINT) AS reviews,
+       CAST(coalesce(sum(rated), 0) AS BIGINT) AS rated,
+       CASE WHEN coalesce(sum(rated), 0) > 0 THEN sum(rating_sum) / sum(rated) END AS avg_rating
+FROM brands LEFT JOIN ratings USING (product_id)
+GROUP BY brand
+"""

@@ -41,6 +41,8 @@ REFERENCE = [
     (P.frontier_page_join, P.FRONTIER_PAGE_JOIN_SQL),
     (P.crawl_lag, P.CRAWL_LAG_SQL),
     (P.delisted_products, P.DELISTED_PRODUCTS_SQL),
+    (L.reviews_exploded, L.REVIEWS_EXPLODED_SQL),
+    (L.brand_rating_summary, L.BRAND_RATING_SUMMARY_SQL),
 ]
 
 
