@@ -401,3 +401,42 @@ SELECT category, count(*) AS products, count(*) FILTER (WHERE is_sale_off) AS on
        coalesce(sum(discount) FILTER (WHERE is_sale_off), 0.0) AS total_discount
 FROM final GROUP BY category
 """
+
+# The most recent batch reduced to its latest line per product.
+_BATCH_LATEST_SQL = """
+lines AS (SELECT source, ingest_id, line FROM landing_records
+          WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+latest_batch AS (SELECT ingest_id, source FROM landing_records ORDER BY ingest_id DESC, source DESC LIMIT 1),
+k AS (SELECT json_extract_string(line, '$.product_id') AS product_id,
+             json_extract_string(line, '$.crawled_at') AS crawled_at,
+             json_extract_string(line, '$.product_name') AS product_name,
+             json_extract_string(line, '$.description') AS description,
+             CASE WHEN regexp_full_match(trim(json_extract_string(line, '$.price_origin')), '[+-]?[0-9]+([.][0-9]+)?')
+                  THEN CAST(trim(json_extract_string(line, '$.price_origin')) AS DOUBLE) END AS price_origin,
+             CASE WHEN regexp_full_match(trim(json_extract_string(line, '$.price_present')), '[+-]?[0-9]+([.][0-9]+)?')
+                  THEN CAST(trim(json_extract_string(line, '$.price_present')) AS DOUBLE) END AS price_present,
+             line
+      FROM lines JOIN latest_batch USING (source, ingest_id)),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                                                  ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
+                     FROM k WHERE product_id IS NOT NULL AND trim(product_id) <> '') WHERE rn = 1)"""
+
+BATCH_CHANGE_KINDS_SQL = f"""
+WITH {_BATCH_LATEST_SQL}
+SELECT b.product_id,
+       CASE WHEN c.product_id IS NULL THEN 'new'
+            WHEN (b.product_name IS NOT NULL AND (c.product_name IS NULL OR b.product_name <> c.product_name))
+              OR (b.price_origin IS NOT NULL AND (c.price_origin IS NULL OR b.price_origin <> c.price_origin))
+              OR (b.price_present IS NOT NULL AND (c.price_present IS NULL OR b.price_present <> c.price_present))
+              OR (b.description IS NOT NULL AND (c.description IS NULL OR b.description <> c.description))
+            THEN 'changed' ELSE 'unchanged' END AS kind
+FROM b LEFT JOIN catalog_products c ON c.product_id = b.product_id
+"""
+
+UPSERT_INSERT_ONLY_COLUMNS_SQL = f"""
+WITH {_BATCH_LATEST_SQL}
+SELECT product_id, created_at FROM catalog_products
+UNION ALL
+SELECT b.product_id, strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S') AS created_at
+FROM b WHERE b.product_id NOT IN (SELECT product_id FROM catalog_products)
+"""

@@ -43,6 +43,8 @@ REFERENCE = [
     (P.delisted_products, P.DELISTED_PRODUCTS_SQL),
     (L.reviews_exploded, L.REVIEWS_EXPLODED_SQL),
     (L.brand_rating_summary, L.BRAND_RATING_SUMMARY_SQL),
+    (C.batch_change_kinds, C.BATCH_CHANGE_KINDS_SQL),
+    (C.upsert_insert_only_columns, C.UPSERT_INSERT_ONLY_COLUMNS_SQL),
 ]
 
 
