@@ -22,6 +22,7 @@ Warehouse layout::
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,7 +276,7 @@ def publish_common(spark: SparkSession, root: str, source: str | None = None, in
 
 
 def publish_categories(spark: SparkSession, snapshot: DataFrame, source: str, ingest_id: str, as_of,
-                       warehouse: Warehouse) -> DataFrame:
+                       warehouse: Warehouse, parallel_tables: int = 8) -> DataFrame:
     """Upsert one batch into one wide, pruned table per category (E4).
 
     One aggregation gives every category's column set and one small action
@@ -294,8 +295,8 @@ def publish_categories(spark: SparkSession, snapshot: DataFrame, source: str, in
     wide.write.mode("overwrite").partitionBy("_part").parquet(stage)
     staged = spark.read.parquet(stage)
     batch_rows = {r["category"]: r["n"] for r in latest.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = []
-    for category in sorted(column_sets):
+
+    def publish_one(category: str) -> tuple[str, str, int, int]:
         wanted = set(column_sets[category])
         cols = [c for c in staged.columns if c in wanted]
         batch = staged.where(F.col("_part") == category).select(*[F.col(f"`{c}`") for c in cols])
@@ -305,7 +306,11 @@ def publish_categories(spark: SparkSession, snapshot: DataFrame, source: str, in
         # One grouped merge per category: no size-check actions inside the loop.
         merged = M.upsert_coalesce(target, batch, "product_id", insert_only={}, strategy="shuffle")
         path = SK.write_version(merged, table_root, batch_version(source, ingest_id))
-        out.append((category, path, len(merged.columns), batch_rows.get(category, 0)))
+        return (category, path, len(merged.columns), batch_rows.get(category, 0))
+
+    # Categories are independent tables: their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        out = list(pool.map(publish_one, sorted(column_sets)))
     return spark.createDataFrame(out, "category string, table_path string, columns int, batch_rows bigint")
 
 
