@@ -167,6 +167,27 @@ def stale_products(spark: SparkSession, root: str, as_of=None, days: int = 30) -
     return j.select("product_id", "category", last.alias("last_seen")).where(F.col("last_seen") < F.lit(cutoff))
 
 
+def stale_products_by_source(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Per storefront of the common table: products, products not crawled in the
+    last ``days`` days (as ``stale_products`` decides), and the oldest last-seen
+    time among them, for planning re-crawls."""
+    all_lines = lines(spark, root)
+    as_of = T.as_utc(as_of or default_as_of(all_lines))
+    cutoff = (as_of - _dt.timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S")
+    v = F.col("_v")
+    landed = landing.with_parsed(all_lines).select(
+        J.text(v, "$.product_id").alias("product_id"), J.text(v, "$.crawled_at").alias("crawled_at"))
+    seen = landed.where("product_id IS NOT NULL").groupBy("product_id").agg(F.max("crawled_at").alias("landed_at"))
+    cat = catalog(spark, root).select("product_id", "source", "crawled_at").join(seen, "product_id", "left")
+    last = F.greatest(F.col("crawled_at"), F.col("landed_at"))
+    stale = last < F.lit(cutoff)
+    return cat.groupBy("source").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(stale).alias("stale"),
+        F.min(F.when(stale, last)).alias("oldest_last_seen"),
+    )
+
+
 def top_discounts_per_category(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` deepest discounts per category.
 
@@ -440,3 +461,19 @@ UNION ALL
 SELECT b.product_id, strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S') AS created_at
 FROM b WHERE b.product_id NOT IN (SELECT product_id FROM catalog_products)
 """
+
+STALE_PRODUCTS_BY_SOURCE_SQL = f"""
+WITH seen AS (SELECT json_extract_string(line, '$.product_id') AS product_id,
+                     max(json_extract_string(line, '$.crawled_at')) AS landed_at
+              FROM landing_records WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+              GROUP BY 1),
+j AS (SELECT c.source,
+             CASE WHEN s.landed_at IS NULL OR c.crawled_at >= s.landed_at THEN c.crawled_at
+                  ELSE s.landed_at END AS last_seen
+      FROM catalog_products c LEFT JOIN seen s USING (product_id)),
+f AS (SELECT source, last_seen,
+             last_seen < strftime({_AS_OF_SQL} - INTERVAL 30 DAY, '%Y-%m-%d %H:%M:%S') AS stale FROM j)
+SELECT source, count(*) AS products, count(*) FILTER (WHERE stale) AS stale,
+       min(last_seen) FILTER (WHERE stale) AS oldest_last_seen
+FROM f GROUP BY source
+"""

@@ -292,6 +292,21 @@ def category_price_index(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def review_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per brand and month of publication, with their mean rating, on
+    each product's latest landed line; reviews whose date does not start with
+    ``yyyy-MM`` are left out."""
+    latest = _latest_lines(spark, root)
+    brands = F.array_distinct(F.filter(F.transform("brand", lambda b: strip_runs(b, "")),
+                                       lambda b: b.isNotNull() & (b != "")))
+    rows = latest.select("product_id", brands.alias("brands"), F.explode("reviews").alias("r"))
+    month = F.regexp_extract(F.col("r.review_date"), r"^([0-9]{4}-[0-9]{2})", 1)
+    dated = rows.select(F.explode("brands").alias("brand"), month.alias("month"),
+                        F.col("r.review_rating_value").cast("double").alias("rating")).where(F.col("month") != "")
+    return dated.groupBy("brand", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"), F.avg("rating").alias("avg_rating"))
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 # Each statement reads the stored tables as views named after them and states
 # what the query of the same name returns; tests compare the two.
@@ -490,3 +505,23 @@ SELECT brand, count(*) AS products, CAST(sum(n) AS BIGINT) AS reviews,
 FROM brands LEFT JOIN ratings USING (product_id)
 GROUP BY brand
 """
+
+REVIEW_ACTIVITY_BY_MONTH_SQL = f"""
+WITH {_REVIEW_CTES},
+rated AS (SELECT product_id, regexp_extract(coalesce(json_extract_string(d, '$'), ''), '^([0-9]{{4}}-[0-9]{{2}})', 1) AS month,
+                 CAST(CAST({_rating_sql('rating')} AS FLOAT) AS DOUBLE) AS rating
+          FROM vals),
+brand_lists AS (
+    SELECT product_id,
+           CASE json_type(line, '$.brand')
+                WHEN 'ARRAY' THEN CAST(json_extract(line, '$.brand') AS VARCHAR[])
+                WHEN 'VARCHAR' THEN [json_extract_string(line, '$.brand')] END AS bl
+    FROM r),
+brands AS (SELECT DISTINCT product_id, trim(upper(b)) AS brand
+           FROM (SELECT product_id, unnest(bl) AS b FROM brand_lists)
+           WHERE b IS NOT NULL AND trim(b) <> '')
+SELECT brand, month, count(*) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating
+FROM brands JOIN rated USING (product_id)
+WHERE month <> ''
+GROUP BY brand, month
+"""

@@ -45,6 +45,8 @@ REFERENCE = [
     (L.brand_rating_summary, L.BRAND_RATING_SUMMARY_SQL),
     (C.batch_change_kinds, C.BATCH_CHANGE_KINDS_SQL),
     (C.upsert_insert_only_columns, C.UPSERT_INSERT_ONLY_COLUMNS_SQL),
+    (C.stale_products_by_source, C.STALE_PRODUCTS_BY_SOURCE_SQL),
+    (L.review_activity_by_month, L.REVIEW_ACTIVITY_BY_MONTH_SQL),
 ]
 
 
