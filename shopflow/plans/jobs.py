@@ -246,6 +246,25 @@ def create_table_if_absent(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "pos int, name string, data_type string, nullable boolean")
 
 
+def sink_csv_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """The crawl runs written twice as a headerless CSV data set (the second
+    write replaces the first) and read back with their schema."""
+    runs = read_table(spark, root, "crawl_runs")
+    path = work_dir(spark, "csv")
+    SK.write_csv_overwrite(runs, path)
+    SK.write_csv_overwrite(runs, path)
+    return spark.read.schema(runs.schema).csv(path)
+
+
+def scan_table(spark: SparkSession, root: str) -> DataFrame:
+    """A stored table loaded by path: the common table's products on sale,
+    with the filter and the projection pushed into the Parquet scan."""
+    from shopflow.sources.tables import scan_table as scan, table_path
+
+    df = scan(spark, table_path(root, "catalog_products"))
+    return df.where(F.col("is_sale_off")).select("product_id", "category", "price_origin", "price_present", "discount")
+
+
 # ------------------------------------------------------------ publish
 
 
@@ -420,3 +439,14 @@ def daily_run(spark: SparkSession, root: str, source: str | None = None, as_of=N
     common = run_day(spark, root, source, as_of, lookback_days, wh, C.catalog(spark, root),
                      read_table(spark, root, "watermarks"))
     return common.select(*C.COMMON_TABLE_COLUMNS)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+SCAN_TABLE_SQL = """
+SELECT product_id, category, price_origin, price_present, discount FROM catalog_products WHERE is_sale_off
+"""
+
+SINK_CSV_OVERWRITE_SQL = """
+SELECT * FROM crawl_runs
+"""
