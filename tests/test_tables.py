@@ -47,6 +47,8 @@ REFERENCE = [
     (C.upsert_insert_only_columns, C.UPSERT_INSERT_ONLY_COLUMNS_SQL),
     (C.stale_products_by_source, C.STALE_PRODUCTS_BY_SOURCE_SQL),
     (L.review_activity_by_month, L.REVIEW_ACTIVITY_BY_MONTH_SQL),
+    (C.replay_batches_common, C.REPLAY_BATCHES_COMMON_SQL),
+    (C.upsert_coalesce, C.UPSERT_COALESCE_SQL),
 ]
 
 
