@@ -479,37 +479,36 @@ FROM f GROUP BY source
 """
 
 
-def _common_merge_sql(latest_batch_only: bool, new_created_at: str) -> str:
-    """Reference SQL of the common table after merging landed batches.
+_NUM_SQL = ("CASE WHEN json_type({j}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string({j}, '$') AS DOUBLE) "
+            "WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match(trim({s}), '[+-]?[0-9]+([.][0-9]+)?') "
+            "THEN CAST(trim({s}) AS DOUBLE) END")
+_CAST_PRICE_SQL = "CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim({x}) AS DOUBLE) END"
+_LATEST_BATCH_JOIN_SQL = ("JOIN (SELECT ingest_id, source FROM landing_records ORDER BY ingest_id DESC, source DESC LIMIT 1) "
+                          "USING (source, ingest_id)")
+_AS_OF_TEXT_SQL = f"strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S')"
 
-    Every JSON-object line is normalised (prices, discounts, brands and the
-    three review shapes), reduced to its latest line per batch and product, and
-    merged column by column: the value of the latest batch where it is not NULL,
-    else the table's. ``new_created_at`` is the created_at of inserted keys.
-    """
-    batch_filter = (
-        "JOIN (SELECT ingest_id, source FROM landing_records ORDER BY ingest_id DESC, source DESC LIMIT 1) "
-        "USING (source, ingest_id)" if latest_batch_only else "")
-    as_of = f"strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S')"
-    num = ("CASE WHEN json_type({j}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string({j}, '$') AS DOUBLE) "
-           "WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match(trim({s}), '[+-]?[0-9]+([.][0-9]+)?') "
-           "THEN CAST(trim({s}) AS DOUBLE) END")
-    price = "CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim({x}) AS DOUBLE) END"
+
+def _str_list_sql(j: str) -> str:
+    return (f"CASE json_type({j}) WHEN 'ARRAY' THEN CAST({j} AS VARCHAR[]) "
+            f"WHEN 'VARCHAR' THEN [json_extract_string({j}, '$')] END")
+
+
+def _normalized_lines_sql(latest_batch_only: bool) -> str:
+    """CTEs ending in ``p``: every distinct JSON-object line normalised, and
+    ``all_lines``: every such line, repeats kept."""
+    batch_filter = _LATEST_BATCH_JOIN_SQL if latest_batch_only else ""
 
     def field(path: str) -> str:
         return (f"CASE WHEN par AND json_type(rv, '{path}') = 'ARRAY' "
                 f"THEN json_extract(rv, '{path}[' || i || ']') ELSE json_extract(rv, '{path}') END")
 
-    def str_list(j: str) -> str:
-        return (f"CASE json_type({j}) WHEN 'ARRAY' THEN CAST({j} AS VARCHAR[]) "
-                f"WHEN 'VARCHAR' THEN [json_extract_string({j}, '$')] END")
-
-    rating = num.format(j="{j}", s="replace(json_extract_string({j}, '$'), ',', '.')")
+    rating = _NUM_SQL.format(j="{j}", s="replace(json_extract_string({j}, '$'), ',', '.')")
     return f"""
-WITH lines AS (
-    SELECT DISTINCT source, ingest_id, line FROM landing_records {batch_filter}
+all_lines AS (
+    SELECT source, ingest_id, line FROM landing_records {batch_filter}
     WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 ),
+lines AS (SELECT DISTINCT source, ingest_id, line FROM all_lines),
 r AS (SELECT source, ingest_id, line, json_type(line, '$.review') AS t,
              coalesce(json_type(line, '$.review.author.name') = 'ARRAY', false) AS par,
              CASE WHEN json_type(line, '$.review') = 'ARRAY' THEN json_array_length(line, '$.review')
@@ -528,7 +527,7 @@ vals AS (SELECT source, ingest_id, line, i,
                 json_extract_string({field('$.reviewBody')}, '$') AS b,
                 CAST(trunc({rating.format(j=field('$.reviewRating.bestRating'))}) AS INTEGER) AS best,
                 CAST({rating.format(j=field('$.reviewRating.ratingValue'))} AS FLOAT) AS rating,
-                {str_list(field('$.image'))} AS img
+                {_str_list_sql(field('$.image'))} AS img
          FROM rev),
 reviews AS (SELECT source, ingest_id, line,
                    list(a ORDER BY i) AS review_author_name, list(d ORDER BY i) AS review_date,
@@ -536,43 +535,53 @@ reviews AS (SELECT source, ingest_id, line,
                    list(best ORDER BY i) AS review_best_rating, list(rating ORDER BY i) AS review_rating_value,
                    list(img ORDER BY i) AS review_image, CAST(count(*) AS INTEGER) AS reviews_count
             FROM vals GROUP BY source, ingest_id, line),
-p AS (SELECT l.source, l.ingest_id, l.line,
+p0 AS (SELECT l.source, l.ingest_id, l.line,
              json_extract_string(l.line, '$.product_id') AS product_id,
              json_extract_string(l.line, '$.product_name') AS product_name,
              json_extract_string(l.line, '$.category') AS category,
              json_extract_string(l.line, '$.url') AS url,
-             list_transform({str_list("json_extract(l.line, '$.brand')")}, lambda x: upper(x)) AS brand,
+             {_str_list_sql("json_extract(l.line, '$.brand')")} AS raw_brand,
              json_extract_string(l.line, '$.description') AS description,
-             {num.format(j="json_extract(l.line, '$.price')", s="json_extract_string(l.line, '$.price')")} AS price,
-             {price.format(x="json_extract_string(l.line, '$.price_origin')")} AS price_origin,
-             {price.format(x="json_extract_string(l.line, '$.price_present')")} AS price_present,
+             {_NUM_SQL.format(j="json_extract(l.line, '$.price')", s="json_extract_string(l.line, '$.price')")} AS price,
+             {_CAST_PRICE_SQL.format(x="json_extract_string(l.line, '$.price_origin')")} AS price_origin,
+             {_CAST_PRICE_SQL.format(x="json_extract_string(l.line, '$.price_present')")} AS price_present,
              json_extract_string(l.line, '$.crawled_at') AS crawled_at,
+             json_extract_string(l.line, '$.updated_at') AS sitemap_date,
              coalesce(rv.review_author_name, []) AS review_author_name, coalesce(rv.review_date, []) AS review_date,
              coalesce(rv.review_description, []) AS review_description, coalesce(rv.review_body, []) AS review_body,
              coalesce(rv.review_best_rating, []) AS review_best_rating,
              coalesce(rv.review_rating_value, []) AS review_rating_value,
              coalesce(rv.review_image, []) AS review_image, coalesce(rv.reviews_count, 0) AS reviews_count
       FROM lines l LEFT JOIN reviews rv USING (source, ingest_id, line)),
+p AS (SELECT *, list_transform(raw_brand, lambda x: upper(x)) AS brand,
+             price_origin - price_present AS discount,
+             CASE WHEN price_origin <> 0
+                  THEN format('{{:,.2f}}', (price_origin - price_present) / price_origin * 100) END AS discount_percent,
+             (price_origin - price_present) > 0 AS is_sale_off,
+             {_AS_OF_TEXT_SQL} AS updated_at
+      FROM p0)"""
+
+
+def _common_merge_sql(latest_batch_only: bool, new_created_at: str) -> str:
+    """Reference SQL of the common table after merging landed batches.
+
+    Every line is normalised (``_normalized_lines_sql``), reduced to its latest
+    line per batch and product, and merged column by column: the value of the
+    latest batch where it is not NULL, else the table's. ``new_created_at`` is
+    the created_at of inserted keys.
+    """
+    return f"""
+WITH {_normalized_lines_sql(latest_batch_only)},
 per_batch AS (
-    SELECT *, price_origin - price_present AS discount,
-           CASE WHEN price_origin <> 0
-                THEN format('{{:,.2f}}', (price_origin - price_present) / price_origin * 100) END AS discount_percent,
-           (price_origin - price_present) > 0 AS is_sale_off,
-           {as_of} AS updated_at, ingest_id || '|' || source AS ord,
+    SELECT *, ingest_id || '|' || source AS ord,
            row_number() OVER (PARTITION BY source, ingest_id, product_id
                               ORDER BY crawled_at DESC NULLS LAST, line DESC) AS rn
     FROM p WHERE product_id IS NOT NULL AND trim(product_id) <> ''
 ),
 rows AS (
-    SELECT product_id, product_name, category, url, brand, description, price, price_origin, price_present,
-           crawled_at, updated_at, discount_percent, discount, is_sale_off, source, review_author_name,
-           review_date, review_description, review_body, review_best_rating, review_rating_value, review_image,
-           reviews_count, '' AS ord, true AS in_target, created_at FROM catalog_products
+    SELECT {", ".join(N.COMMON_COLUMNS)}, '' AS ord, true AS in_target, created_at FROM catalog_products
     UNION ALL
-    SELECT product_id, product_name, category, url, brand, description, price, price_origin, price_present,
-           crawled_at, updated_at, discount_percent, discount, is_sale_off, source, review_author_name,
-           review_date, review_description, review_body, review_best_rating, review_rating_value, review_image,
-           reviews_count, ord, false AS in_target, NULL AS created_at FROM per_batch WHERE rn = 1
+    SELECT {", ".join(N.COMMON_COLUMNS)}, ord, false AS in_target, NULL AS created_at FROM per_batch WHERE rn = 1
 )
 SELECT product_id,
        {", ".join(f"arg_max({c}, ord) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in N.COMMON_COLUMNS[1:])},
@@ -581,6 +590,38 @@ FROM rows GROUP BY product_id
 """
 
 
+_PER_LINE_SQL = "FROM all_lines a JOIN p USING (source, ingest_id, line)"
+
+PROJECT_COMMON_SQL = f"""
+WITH {_normalized_lines_sql(True)}
+SELECT {", ".join("p." + c for c in N.COMMON_COLUMNS)} {_PER_LINE_SQL}
+"""
+
+ALIGN_TO_SCHEMA_SQL = f"""
+WITH {_normalized_lines_sql(True)}
+SELECT {", ".join("p." + c for c in N.COMMON_COLUMNS)}, CAST(NULL AS VARCHAR) AS created_at {_PER_LINE_SQL}
+"""
+
+BRAND_UPPERCASE_SQL = f"""
+WITH {_normalized_lines_sql(False)}
+SELECT source, ingest_id, p.product_id, p.raw_brand AS brand, p.brand AS brand_upper {_PER_LINE_SQL}
+"""
+
+REVIEW_COLUMNS_SQL = f"""
+WITH {_normalized_lines_sql(False)}
+SELECT source, ingest_id, p.product_id, p.review_author_name, p.review_date, p.review_description, p.review_body,
+       p.review_best_rating, p.review_rating_value, p.review_image {_PER_LINE_SQL}
+"""
+
+LINEAGE_STAMPS_SQL = f"""
+WITH {_normalized_lines_sql(True)}
+SELECT p.product_id, p.crawled_at, source, p.updated_at,
+       CASE WHEN regexp_full_match(p.sitemap_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_strptime(p.sitemap_date, '%Y-%m-%d')::DATE END AS lastmod
+{_PER_LINE_SQL}
+"""
+
+
 REPLAY_BATCHES_COMMON_SQL = _common_merge_sql(False, f"strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S')")
 PUBLISH_COMMON_SQL = _common_merge_sql(True, f"strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S')")
 UPSERT_COALESCE_SQL = _common_merge_sql(True, "NULL")

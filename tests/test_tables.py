@@ -49,6 +49,11 @@ REFERENCE = [
     (L.review_activity_by_month, L.REVIEW_ACTIVITY_BY_MONTH_SQL),
     (C.replay_batches_common, C.REPLAY_BATCHES_COMMON_SQL),
     (C.upsert_coalesce, C.UPSERT_COALESCE_SQL),
+    (L.project_common, C.PROJECT_COMMON_SQL),
+    (C.align_to_schema, C.ALIGN_TO_SCHEMA_SQL),
+    (L.brand_uppercase, C.BRAND_UPPERCASE_SQL),
+    (L.review_columns, C.REVIEW_COLUMNS_SQL),
+    (L.lineage_stamps, C.LINEAGE_STAMPS_SQL),
 ]
 
 
