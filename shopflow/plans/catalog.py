@@ -530,6 +530,10 @@ vals AS (SELECT source, ingest_id, line, i,
                 {_str_list_sql(field('$.image'))} AS img
          FROM rev),
 reviews AS (SELECT source, ingest_id, line,
+                   list(struct_pack(review_author_name := coalesce(a, ''), review_date := coalesce(d, ''),
+                                    review_description := coalesce(ds, ''), review_body := coalesce(b, ''),
+                                    review_best_rating := best, review_rating_value := rating,
+                                    review_image := img) ORDER BY i) AS reviews,
                    list(a ORDER BY i) AS review_author_name, list(d ORDER BY i) AS review_date,
                    list(ds ORDER BY i) AS review_description, list(b ORDER BY i) AS review_body,
                    list(best ORDER BY i) AS review_best_rating, list(rating ORDER BY i) AS review_rating_value,
@@ -551,7 +555,8 @@ p0 AS (SELECT l.source, l.ingest_id, l.line,
              coalesce(rv.review_description, []) AS review_description, coalesce(rv.review_body, []) AS review_body,
              coalesce(rv.review_best_rating, []) AS review_best_rating,
              coalesce(rv.review_rating_value, []) AS review_rating_value,
-             coalesce(rv.review_image, []) AS review_image, coalesce(rv.reviews_count, 0) AS reviews_count
+             coalesce(rv.review_image, []) AS review_image, coalesce(rv.reviews_count, 0) AS reviews_count,
+             coalesce(rv.reviews, []) AS reviews
       FROM lines l LEFT JOIN reviews rv USING (source, ingest_id, line)),
 p AS (SELECT *, list_transform(raw_brand, lambda x: upper(x)) AS brand,
              price_origin - price_present AS discount,
@@ -613,6 +618,11 @@ SELECT source, ingest_id, p.product_id, p.review_author_name, p.review_date, p.r
        p.review_best_rating, p.review_rating_value, p.review_image {_PER_LINE_SQL}
 """
 
+ZIP_REVIEWS_SQL = f"""
+WITH {_normalized_lines_sql(False)}
+SELECT source, ingest_id, p.product_id, p.reviews {_PER_LINE_SQL}
+"""
+
 LINEAGE_STAMPS_SQL = f"""
 WITH {_normalized_lines_sql(True)}
 SELECT p.product_id, p.crawled_at, source, p.updated_at,

@@ -54,6 +54,7 @@ REFERENCE = [
     (L.brand_uppercase, C.BRAND_UPPERCASE_SQL),
     (L.review_columns, C.REVIEW_COLUMNS_SQL),
     (L.lineage_stamps, C.LINEAGE_STAMPS_SQL),
+    (L.zip_reviews, C.ZIP_REVIEWS_SQL),
 ]
 
 
