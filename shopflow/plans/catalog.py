@@ -635,3 +635,37 @@ SELECT p.product_id, p.crawled_at, source, p.updated_at,
 REPLAY_BATCHES_COMMON_SQL = _common_merge_sql(False, f"strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S')")
 PUBLISH_COMMON_SQL = _common_merge_sql(True, f"strftime({_AS_OF_SQL}, '%Y-%m-%d %H:%M:%S')")
 UPSERT_COALESCE_SQL = _common_merge_sql(True, "NULL")
+
+
+def _name_uuid_sql(source: str, product_id: str) -> str:
+    """RFC 4122 version-5 UUID of ``source`` U+001F ``product_id`` (lower-case)."""
+    d = f"sha1(unhex('{M.PRODUCT_ID_NAMESPACE.hex}') || encode(coalesce({source}, '') || chr(31) || coalesce({product_id}, '')))"
+    return (f"(SELECT substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-5' || substr(d, 14, 3) || '-' || "
+            f"lower(printf('%x', (CAST(('0x' || substr(d, 17, 1)) AS INTEGER) & 3) | 8)) || substr(d, 18, 3) || '-' || "
+            f"substr(d, 21, 12) FROM (SELECT {d} AS d))")
+
+
+SURROGATE_ID_BACKFILL_SQL = f"""
+SELECT product_id, coalesce(uuid, {_name_uuid_sql("source", "product_id")}) AS uuid FROM master_products
+"""
+
+_MASTER_UNMAPPED_SQL = {
+    "review_author_name": "VARCHAR[]", "review_date": "VARCHAR[]", "review_description": "VARCHAR[]",
+    "review_body": "VARCHAR[]", "review_best_rating": "INTEGER[]", "review_rating_value": "FLOAT[]",
+    "review_image": "VARCHAR[][]", "reviews_count": "INTEGER", "created_at": "VARCHAR",
+}
+
+PUBLISH_MASTER_SQL = f"""
+WITH j AS (
+    SELECT coalesce(c.product_id, m.product_id) AS product_id,
+           {", ".join(
+               f"CASE WHEN c.product_id IS NOT NULL THEN {'%s' % (_AS_OF_TEXT_SQL if col == 'updated_at' else 'c.' + col)} "
+               f"ELSE m.{col} END AS {col}" for col in N.COMMON_COLUMNS[1:15])},
+           m.uuid AS old_uuid
+    FROM master_products m FULL OUTER JOIN catalog_products c ON m.product_id = c.product_id
+)
+SELECT {", ".join(N.COMMON_COLUMNS[:15])},
+       {", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in _MASTER_UNMAPPED_SQL.items())},
+       coalesce(old_uuid, {_name_uuid_sql("source", "product_id")}) AS uuid
+FROM j
+"""

@@ -55,6 +55,7 @@ REFERENCE = [
     (L.review_columns, C.REVIEW_COLUMNS_SQL),
     (L.lineage_stamps, C.LINEAGE_STAMPS_SQL),
     (L.zip_reviews, C.ZIP_REVIEWS_SQL),
+    (C.surrogate_id_backfill, C.SURROGATE_ID_BACKFILL_SQL),
 ]
 
 
