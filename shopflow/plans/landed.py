@@ -525,3 +525,22 @@ FROM brands JOIN rated USING (product_id)
 WHERE month <> ''
 GROUP BY brand, month
 """
+
+REVIEW_VALUE_CLEAN_SQL = f"""
+WITH {_LINES_SQL},
+r AS (SELECT line, json_type(line, '$.review') AS t,
+             coalesce(json_type(line, '$.review.author.name') = 'ARRAY', false) AS par,
+             CASE WHEN json_type(line, '$.review') = 'ARRAY' THEN json_array_length(line, '$.review')
+                  WHEN json_type(line, '$.review') = 'OBJECT' AND json_type(line, '$.review.author.name') = 'ARRAY'
+                  THEN json_array_length(line, '$.review.author.name')
+                  WHEN json_type(line, '$.review') = 'OBJECT' THEN 1 ELSE 0 END AS n
+      FROM lines),
+idx AS (SELECT line, t, par, unnest(range(CAST(n AS BIGINT))) AS i FROM r WHERE n > 0),
+rev AS (SELECT i, par, CASE WHEN t = 'ARRAY' THEN json_extract(line, '$.review[' || i || ']')
+                            ELSE json_extract(line, '$.review') END AS rv FROM idx),
+raws AS (SELECT {_review_field_sql('$.reviewRating.bestRating')} AS x FROM rev
+         UNION ALL
+         SELECT {_review_field_sql('$.reviewRating.ratingValue')} AS x FROM rev)
+SELECT CAST(x AS VARCHAR) AS raw, any_value(CAST({_rating_sql('x')} AS FLOAT)) AS value
+FROM raws WHERE x IS NOT NULL GROUP BY CAST(x AS VARCHAR)
+"""

@@ -357,3 +357,69 @@ listed AS (SELECT DISTINCT regexp_replace(split_part(url, '?', 1), '/$', '') AS
 SELECT c.product_id, c.category, c.url FROM catalog_products c
 WHERE c.url IS NULL OR regexp_replace(split_part(c.url, '?', 1), '/$', '') NOT IN (SELECT u FROM listed)
 """
+
+SITEMAP_INDEX_EXPAND_SQL = """
+WITH docs AS (
+    SELECT doc_id, xml FROM sitemap_docs
+    WHERE regexp_matches(xml, '^\\s*(<\\?xml[^>]*\\?>\\s*)?<sitemapindex\\s[^>]*xmlns\\s*=\\s*["'']http://www\\.sitemaps\\.org/schemas/sitemap/0\\.9["'']')
+),
+elements AS (
+    SELECT doc_id, generate_subscripts(els, 1) AS pos, unnest(els) AS el
+    FROM (SELECT doc_id, regexp_extract_all(xml, '(?s)<sitemap>(.*?)</sitemap>', 1) AS els FROM docs)
+)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, trim(regexp_extract(el, '(?s)<loc>(.*?)</loc>', 1), ' \t\n\r') AS child_url
+FROM elements WHERE regexp_matches(el, '<loc>')
+"""
+
+FRONTIER_DOMAIN_FILTER_SQL = f"""
+WITH {_FRONTIER_SQL}
+SELECT doc_id, pos, loc, lastmod, source FROM tagged WHERE source IS NOT NULL
+"""
+
+# Reject reasons of stored pages. The JSON-LD element is matched by its tag
+# name, as the pattern language has no back-references.
+_REASONS_SQL = """
+reasons AS (
+    SELECT page_id, url, html,
+           CASE WHEN regexp_matches(lower(url), '^https?://([^/?#:]+)(:[0-9]+)?/')
+                THEN CASE WHEN lower(regexp_extract(url, '^https?://([^/?#:]+)', 1)) IN ('alpha-shop.example')
+                            OR lower(regexp_extract(url, '^https?://([^/?#:]+)', 1)) LIKE '%.alpha-shop.example' THEN 'alpha'
+                          WHEN lower(regexp_extract(url, '^https?://([^/?#:]+)', 1)) IN ('beta-mart.example')
+                            OR lower(regexp_extract(url, '^https?://([^/?#:]+)', 1)) LIKE '%.beta-mart.example' THEN 'beta'
+                     END END AS source,
+           list_filter(string_split(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), '/'),
+                       lambda s: s <> '') AS segs,
+           CASE WHEN regexp_matches(html, '<[A-Za-z][^<>]*\\sid\\s*=\\s*(?:"productld"|''productld'')')
+                THEN regexp_extract(html, '(?s)<(?:script|SCRIPT)[^<>]*\\sid\\s*=\\s*(?:"productld"|''productld'')[^<>]*>(.*?)</script\\s*>', 1)
+           END AS ld,
+           status
+    FROM product_pages
+),
+valid AS (
+    SELECT *, CASE WHEN json_valid(ld) THEN ld END AS ldj FROM reasons
+),
+shaped AS (
+    SELECT *, CASE WHEN json_type(ldj) = 'OBJECT' THEN ldj END AS obj FROM valid
+),
+classified AS (
+    SELECT page_id, url, source,
+           CASE WHEN html IS NULL OR status < 200 OR status > 299 THEN 'http_error'
+                WHEN segs[2] IS NULL THEN 'bad_url'
+                WHEN ld IS NULL THEN 'no_jsonld'
+                WHEN obj IS NULL THEN 'bad_jsonld'
+                WHEN (json_type(obj, '$.offers') IS NOT NULL AND json_type(obj, '$.offers') <> 'OBJECT')
+                  OR (json_type(obj, '$.brand') IS NOT NULL AND json_type(obj, '$.brand') <> 'OBJECT') THEN 'bad_shape'
+           END AS reason
+    FROM shaped
+)"""
+
+PAGE_REJECTS_SQL = f"""
+WITH {_REASONS_SQL}
+SELECT page_id, url, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH {_REASONS_SQL}
+SELECT source, reason, count(*) AS pages, count(DISTINCT url) AS urls
+FROM classified WHERE reason IS NOT NULL GROUP BY source, reason
+"""

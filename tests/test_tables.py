@@ -56,6 +56,11 @@ REFERENCE = [
     (L.lineage_stamps, C.LINEAGE_STAMPS_SQL),
     (L.zip_reviews, C.ZIP_REVIEWS_SQL),
     (C.surrogate_id_backfill, C.SURROGATE_ID_BACKFILL_SQL),
+    (P.sitemap_index_expand, P.SITEMAP_INDEX_EXPAND_SQL),
+    (P.frontier_domain_filter, P.FRONTIER_DOMAIN_FILTER_SQL),
+    (P.page_rejects, P.PAGE_REJECTS_SQL),
+    (P.reject_reason_summary, P.REJECT_REASON_SUMMARY_SQL),
+    (L.review_value_clean, L.REVIEW_VALUE_CLEAN_SQL),
 ]
 
 
