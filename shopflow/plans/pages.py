@@ -423,3 +423,23 @@ WITH {_REASONS_SQL}
 SELECT source, reason, count(*) AS pages, count(DISTINCT url) AS urls
 FROM classified WHERE reason IS NOT NULL GROUP BY source, reason
 """
+
+PAGE_LATEST_STREAM_SQL = f"""
+WITH {_REASONS_SQL},
+usable AS (
+    SELECT c.page_id, c.url, s.segs[1] AS category, s.segs[2] AS product_id, p.fetched_at, p.html,
+           json_extract_string(s.obj, '$.name') AS product_name
+    FROM classified c JOIN shaped s USING (page_id) JOIN product_pages p USING (page_id)
+    WHERE c.reason IS NULL
+),
+tags AS (SELECT *, {_TAG_SQL.format(v="PriceOriginGTM")} AS o_tag, {_TAG_SQL.format(v="DisPriceGTM")} AS p_tag FROM usable),
+vals AS (SELECT *, {_VALUE_SQL.format(tag="o_tag")} AS o, {_VALUE_SQL.format(tag="p_tag")} AS p FROM tags),
+texts AS (SELECT *, CASE WHEN o <> '' THEN substr(o, 2, length(o) - 2) END AS o_text,
+                    CASE WHEN p <> '' THEN substr(p, 2, length(p) - 2) END AS p_text FROM vals),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category, product_id ORDER BY fetched_at DESC, page_id DESC) AS rn
+           FROM texts)
+SELECT category, product_id, page_id, url, fetched_at, product_name,
+       CASE WHEN regexp_full_match(trim(o_text), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim(o_text) AS DOUBLE) END AS price_origin,
+       CASE WHEN regexp_full_match(trim(p_text), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim(p_text) AS DOUBLE) END AS price_present
+FROM ranked WHERE rn = 1
+"""
