@@ -46,3 +46,21 @@ def test_batch_filter_reaches_the_scan(spark, sf001):
     lines = read_table(spark, sf001, "landing_records")
     p = plan(landing.scan_json_batch(landing.batch_lines(lines, "beta", "20261226")))
     assert "EqualTo(ingest_id,20261226)" in p
+
+
+def test_publish_plans_have_no_python(spark, sf001):
+    from shopflow.plans import catalog as C
+    from shopflow.plans.common import default_as_of, lines
+
+    as_of = default_as_of(lines(spark, sf001))
+    for df in (C.upsert_coalesce(spark, sf001, strategy="shuffle"),
+               C.master_after_publish(C.catalog(spark, sf001), C.master(spark, sf001), as_of)):
+        p = plan(df)
+        assert "Python" not in p and "ArrowEval" not in p and "MapInArrow" not in p
+
+
+def test_broadcast_upsert_does_not_shuffle_the_table(spark, sf001):
+    p = plan(C.upsert_coalesce(spark, sf001, strategy="broadcast"))
+    scans = [line for line in p.splitlines() if "FileScan parquet" in line and "catalog_products" in line]
+    assert scans and "BroadcastHashJoin" in p
+    assert "Exchange hashpartitioning(product_id" not in p.split("BroadcastExchange")[0]
