@@ -119,3 +119,32 @@ def test_distinct_estimate_within_tolerance(spark, sf001):
              .agg(F.count_distinct("product_id").alias("n")).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_publishing_a_batch_again_changes_nothing(spark, sf001, tmp_dir):
+    from shopflow.plans import jobs as Jb
+    from shopflow.plans.common import batch_or_latest, default_as_of, lines
+
+    all_lines = lines(spark, sf001)
+    source, ingest_id = batch_or_latest(all_lines, None, None)
+    as_of = default_as_of(all_lines)
+    wh = Jb.Warehouse(tmp_dir)
+    snap = Jb.normalize_and_store(spark, all_lines, source, ingest_id, as_of, wh)
+    once = Jb.publish_common_batch(spark, snap, C.catalog(spark, sf001), source, ingest_id, as_of, wh)
+    once = spark.createDataFrame(once.collect(), once.schema)
+    twice = C.merge_batch_into_common(once, snap, as_of)
+    assert _rows(once) == _rows(twice.select(*once.columns))
+
+
+def test_master_publish_is_idempotent(spark, sf001):
+    from shopflow.plans.common import default_as_of, lines
+
+    as_of = default_as_of(lines(spark, sf001))
+    once = C.master_after_publish(C.catalog(spark, sf001), C.master(spark, sf001), as_of)
+    once = spark.createDataFrame(once.collect(), once.schema)
+    twice = C.master_after_publish(C.catalog(spark, sf001), once, as_of)
+    assert _rows(once) == _rows(twice.select(*once.columns))
