@@ -1,0 +1 @@
+"""Column functions: text folding and slugs, prices, UTC times, JSON fields, reviews."""

@@ -1,0 +1 @@
+"""DataFrame operators: frontier, extraction, normalisation, merges and reshaping."""

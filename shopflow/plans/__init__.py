@@ -1,0 +1 @@
+"""Jobs over stored tables: each takes (spark, tables_dir) and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, sitemaps, landed batches and sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: landed-batch ingest and latest-state views."""
