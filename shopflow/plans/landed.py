@@ -231,6 +231,16 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
                           .alias("change_pct"))
 
 
+def price_drop_alerts(spark: SparkSession, root: str, min_drop_pct: float = 10.0) -> DataFrame:
+    """Selling-price drops of at least ``min_drop_pct`` percent between a
+    product's consecutive observed batches, for merchandising."""
+    changes = price_changes(spark, root)
+    drop = -F.col("change_pct")
+    return changes.where(drop >= F.lit(min_drop_pct)).select(
+        "source", "product_id", "ingest_id", "old_price", "new_price",
+        (F.col("old_price") - F.col("new_price")).alias("drop_amount"), drop.alias("drop_pct"))
+
+
 def _latest_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per product, its latest line over all batches (crawl time, then line)."""
     rows = _all_normalized(spark, root).select(
@@ -544,3 +554,10 @@ raws AS (SELECT {_review_field_sql('$.reviewRating.bestRating')} AS x FROM rev
 SELECT CAST(x AS VARCHAR) AS raw, any_value(CAST({_rating_sql('x')} AS FLOAT)) AS value
 FROM raws WHERE x IS NOT NULL GROUP BY CAST(x AS VARCHAR)
 """
+
+PRICE_DROP_ALERTS_SQL = f"""
+WITH c AS ({PRICE_CHANGES_SQL})
+SELECT source, product_id, ingest_id, old_price, new_price, old_price - new_price AS drop_amount,
+       -change_pct AS drop_pct
+FROM c WHERE -change_pct >= 10.0
+"""

@@ -61,6 +61,7 @@ REFERENCE = [
     (P.page_rejects, P.PAGE_REJECTS_SQL),
     (P.reject_reason_summary, P.REJECT_REASON_SUMMARY_SQL),
     (L.review_value_clean, L.REVIEW_VALUE_CLEAN_SQL),
+    (L.price_drop_alerts, L.PRICE_DROP_ALERTS_SQL),
 ]
 
 
