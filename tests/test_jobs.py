@@ -105,3 +105,38 @@ def test_full_extract_takes_every_listed_url(spark, tmp_dir):
     assert {r.product_id for r in out["records"].collect()} == {"new-phone", "old"}
     early = jobs.extract_batch(spark, root, "alpha", "2026-12-30 09:00:00", "full", 0)
     assert early["records"].count() == 0 and early["missing"].count() == 4
+
+
+def test_category_tables_prune_flatten_and_merge(spark, tmp_dir):
+    from shopflow.operators.normalize import normalized_lines
+
+    # Landed lines below are made up for the test.
+    day1 = [
+        {"product_id": "p1", "category": "phone", "crawled_at": "2026-01-01 01:00:00", "price_present": "10",
+         "cau_hinh": {"ram": "8 GB", "price": "x"}, "pin": {"ram": "ignored-later"}},
+        {"product_id": "t1", "category": "tv", "crawled_at": "2026-01-01 01:00:00", "description": "big"},
+    ]
+    day2 = [
+        {"product_id": "p1", "category": "phone", "crawled_at": "2026-01-02 01:00:00", "price_present": None,
+         "cau_hinh": {"ram": "12 GB"}},
+        {"product_id": "p2", "category": "phone", "crawled_at": "2026-01-02 01:00:00", "price_present": "5"},
+    ]
+    wh = jobs.Warehouse(tmp_dir)
+
+    def publish(ingest_id, rows):
+        lines = spark.createDataFrame([("alpha", ingest_id, json.dumps(r)) for r in rows],
+                                      "source string, ingest_id string, line string")
+        snap = normalized_lines(lines, "2026-01-03 00:00:00", source_tag="alpha")
+        return {r.category: r for r in jobs.publish_categories(spark, snap, "alpha", ingest_id, "2026-01-03", wh).collect()}
+
+    first = publish("20260101", day1)
+    assert set(first) == {"phone", "tv"}
+    tv = spark.read.parquet(jobs.latest_version(spark, wh.category("tv")))
+    assert "description" in tv.columns and "ram" not in tv.columns and "price_present" not in tv.columns
+    publish("20260102", day2)
+    phone = {r.product_id: r for r in spark.read.parquet(jobs.latest_version(spark, wh.category("phone"))).collect()}
+    # The label shared by two groups takes the later group's value by name; a core
+    # name becomes group_label; a NULL in the later batch keeps the old price.
+    assert phone["p1"].ram == "12 GB" and phone["p1"].cau_hinh_price == "x" and phone["p1"].price_present == 10.0
+    assert phone["p2"].price_present == 5.0 and phone["p2"].ram is None
+    assert SK.list_versions(spark, wh.category("phone")) == ["20260101_alpha", "20260102_alpha"]
