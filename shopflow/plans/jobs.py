@@ -17,6 +17,7 @@ Warehouse layout::
     category/<category>/v=...                      wide per-category table versions
     master/v=...                                   master table versions
     watermarks/v=...                               watermark table versions
+    run_stats/source=.../ingest_id=...             records, rejects and dropped spec items per run
 """
 
 from __future__ import annotations
@@ -161,15 +162,18 @@ def extract_batch(
         SK.write_text_lines(landing_lines(records), warehouse.landing, partition_by=keys, mode="overwrite")
     SK.write_batch_snapshot(rejects, warehouse.rejects, keys)
     SK.write_batch_snapshot(missing, warehouse.missing, keys)
+    # The run's report: records, rejects and spec items dropped as incomplete.
+    stats = staged.agg(
+        F.count_if(F.col("reason").isNull()).alias("records"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejects"),
+        F.coalesce(F.sum("_dropped"), F.lit(0)).cast("bigint").alias("incomplete_pairs"),
+    ).select(F.lit(source).alias("source"), F.lit(ingest_id).alias("ingest_id"), "*")
+    SK.write_batch_snapshot(stats, warehouse.run_stats, keys)
     return {
         "records": records,
         "rejects": _read_part(spark, warehouse.rejects, source, ingest_id),
         "missing": _read_part(spark, warehouse.missing, source, ingest_id),
-        "stats": staged.agg(
-            F.count_if(F.col("reason").isNull()).alias("records"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejects"),
-            F.coalesce(F.sum("_dropped"), F.lit(0)).cast("bigint").alias("incomplete_pairs"),
-        ),
+        "stats": _read_part(spark, warehouse.run_stats, source, ingest_id),
     }
 
 
@@ -416,7 +420,7 @@ def run_day(spark: SparkSession, root: str, source: str, as_of, lookback_days: i
     """Extract, land, normalise, publish common and category tables, then advance
     the watermark (E6). Any failure propagates and leaves the watermark as it was."""
     ingest_id = TM.as_of_batch_id(as_of)
-    out = extract_batch(spark, root, source, as_of, "daily", lookback_days, warehouse)
+    extract_batch(spark, root, source, as_of, "daily", lookback_days, warehouse)
     if not path_exists(spark, warehouse.landing):
         return target
     landed = landing.read_landing_files(spark, warehouse.landing)
@@ -427,7 +431,6 @@ def run_day(spark: SparkSession, root: str, source: str, as_of, lookback_days: i
     common = publish_common_batch(spark, snap, target, source, ingest_id, as_of, warehouse)
     publish_categories(spark, snap, source, ingest_id, as_of, warehouse)
     advance_watermark(spark, watermarks, source, as_of, warehouse)
-    del out
     return common
 
 

@@ -77,6 +77,8 @@ def test_daily_run_lands_publishes_and_advances(spark, sf001, tmp_dir):
     assert rejects == {f"{HOST}/dien-thoai/broken": "http_error"}
     missing = {r.url for r in spark.read.parquet(wh.missing).collect()}
     assert missing == {f"{HOST}/dien-thoai/no-page"}
+    stats = spark.read.parquet(wh.run_stats).first()
+    assert (stats.records, stats.rejects, stats.incomplete_pairs) == (1, 1, 0)
 
     mark = {r.source: r.last_mod for r in spark.read.parquet(jobs.latest_version(spark, wh.watermarks)).collect()}
     assert mark == {"alpha": dt.date(2026, 12, 31), "beta": None}
