@@ -75,7 +75,7 @@ def incremental_ingest(
     """
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        pairs = sorted({(r["source"], r["ingest_id"]) for r in micro.select("source", "ingest_id").collect()},
+        pairs = sorted({(r["source"], r["ingest_id"]) for r in micro.select("source", "ingest_id").distinct().collect()},
                        key=lambda p: (p[1], p[0]))
         if not pairs:
             return
