@@ -371,12 +371,16 @@ def apply_batches_tracked(
     target = evolve_schema(plain, batches.drop(seq))
     cols = [c for c in target.columns if c != key]
     seq_type = batches.schema[seq].dataType
-    order_type = T.StructType([T.StructField("b", T.IntegerType()), T.StructField("s", seq_type)])
-    base = F.struct(F.lit(0).alias("b"), F.lit(None).cast(seq_type).alias("s"))
+    # (b, s, f): table rows before batch rows, then batch order; on a tie (the
+    # same batch merged again) the incoming rows (f = 1) win over stored ones.
+    order_type = T.StructType([T.StructField("b", T.IntegerType()), T.StructField("s", seq_type),
+                               T.StructField("f", T.IntegerType())])
+    base = F.struct(F.lit(0).alias("b"), F.lit(None).cast(seq_type).alias("s"), F.lit(0).alias("f"))
 
     def table_order(c: str) -> Column:
         if ORDER_COL in table.columns and c in table.schema[ORDER_COL].dataType.fieldNames():
-            return F.coalesce(F.col(ORDER_COL)[c], base)
+            stored = F.col(ORDER_COL)[c]
+            return F.coalesce(F.struct(stored["b"].alias("b"), stored["s"].alias("s"), F.lit(0).alias("f")), base)
         return base
 
     t = table.select(
@@ -384,7 +388,7 @@ def apply_batches_tracked(
         F.lit(True).alias(_IN_T), F.lit(False).alias(_IN_S),
     )
     src = batches.where(F.col(key).isNotNull())
-    batch_order = F.struct(F.lit(1).alias("b"), F.col(seq).alias("s")).cast(order_type)
+    batch_order = F.struct(F.lit(1).alias("b"), F.col(seq).alias("s"), F.lit(1).alias("f")).cast(order_type)
     b = src.select(*_aligned(src, target.schema), *[batch_order.alias("__o_" + c) for c in cols],
                    F.lit(False).alias(_IN_T), F.lit(True).alias(_IN_S))
     both = t.where(F.col(key).isNotNull()).unionByName(b)

@@ -97,3 +97,20 @@ def test_latest_offers_match_reference_sql(spark, sf001):
     from shopflow.plans import pages as P
 
     assert diff(latest.latest_offers(P.pages(spark, sf001)), P.PAGE_LATEST_STREAM_SQL, sf001) is None
+
+
+def test_a_relanded_day_wins_over_its_earlier_landing(spark, tmp_dir):
+    initial = spark.createDataFrame([("p1", "Zero", 11.0, None)], CATALOG)
+    as_of = "2026-01-04 00:00:00"
+    landing, manifests = f"{tmp_dir}/landing", f"{tmp_dir}/manifests"
+    args = dict(initial=initial, table_root=f"{tmp_dir}/common", checkpoint=f"{tmp_dir}/ckpt", as_of=as_of,
+                batches_per_trigger=2)
+    ingest.land_batches(_lines_df(spark, BATCHES), landing, manifests)
+    ingest.incremental_ingest(spark, manifests, landing, **args)
+    # The crawler runs again on 2026-01-02 and lands a later line for p3.
+    again = [("alpha", "20260102", [_line("p3", "2026-01-02 09:00:00", "Three v2", "4")])]
+    ingest.land_batches(_lines_df(spark, again), landing, manifests)
+    final = ingest.incremental_ingest(spark, manifests, landing, **args)
+    everything = _lines_df(spark, BATCHES).unionByName(_lines_df(spark, again))
+    assert _table(final) == _table(replay_common(initial, everything, as_of))
+    assert {r[0]: r[1:3] for r in _table(final)}["p3"] == ("Three v2", 4.0)
