@@ -2,6 +2,8 @@ import random
 import uuid
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopflow.operators import merge as M
@@ -158,3 +160,22 @@ def test_align_to_schema_pads_with_typed_nulls(spark):
     out = M.align_to_schema(df, target)
     assert out.columns == ["price", "product_id", "created_at"] and out.count() == 2
     assert out.schema["created_at"].dataType.simpleString() == "string"
+
+
+keys = st.sampled_from(["a", "b", "c", None])
+values = st.one_of(st.none(), st.sampled_from([0.0, 1.5, -2.0]))
+names = st.one_of(st.none(), st.sampled_from(["", "x", "Điện"]))
+tag_lists = st.one_of(st.none(), st.just([]), st.just(["t"]))
+batch = st.lists(st.tuples(keys, values, tag_lists, names), max_size=5).map(
+    lambda rows: list({r[0]: r for r in rows if r[0] is not None}.values()))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(batch, min_size=1, max_size=3))
+def test_apply_batches_matches_model_for_any_batches(spark, batches):
+    target = [("a", 1.0, ["old"], "n", "c0"), (None, 2.0, None, "k", None)]
+    t = spark.createDataFrame(target, SCHEMA)
+    rows = [r + (i,) for i, b in enumerate(batches) for r in b]
+    b = spark.createDataFrame(rows, BATCH_SCHEMA + ", seq int")
+    got = M.apply_batches(t, b, "product_id", "seq", {"created_at": F.lit("NEW")})
+    assert _rows(got) == _model(target, batches, "NEW")
