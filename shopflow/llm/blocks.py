@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 GROUP = ["block_a", "block_b"]
 
 
-def meet_in_blocks(rows: DataFrame, keys: Sequence[str], id_col: str, block_rows: int) -> DataFrame:
+def meet_in_blocks(rows: DataFrame, keys: Sequence[str], id_col: str, block_rows: int,
+                   carried: DataFrame | None = None) -> DataFrame:
     """Rows of keys held by two or more, so that any two rows of a key meet once.
 
     A key with up to ``block_rows`` rows is one group. A larger one is cut into
     blocks by a hash of ``id_col``, and every pair of blocks makes a group.
     Adds ``block_a <= block_b`` (the group's blocks) and ``in_b`` (the row is of
     ``block_b`` and meets those of ``block_a``). Rows arrive partitioned by group
-    and sorted by it.
+    and sorted by it. Columns of ``carried`` (one row per ``id_col``) are added
+    only to the rows that meet others, so wide values are not moved for the rest.
     """
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     blocks = F.ceil(F.col("key_rows") / block_rows)
+    shared = rows.join(sizes, keys)
     dealt = (
-        rows.join(sizes, keys)
+        (shared if carried is None else shared.join(carried, id_col))
         .withColumn("own", F.pmod(F.xxhash64(id_col), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("block_a", F.least("own", "other"))

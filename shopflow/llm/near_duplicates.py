@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shopflow.llm.blocks import GROUP, meet_in_blocks, spread_labels, whole_groups
 from shopflow.llm.components import connected_components
-from shopflow.llm.storage import stored
+from shopflow.llm.storage import small_side, stored
 from shopflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -205,14 +205,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         docs.mapInArrow(_sketches, "id long, n_shingles long, digest binary, bands array<long>, bits binary"),
         "sketches")
     classes = sketches.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"))
-    single = sketches.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["id"])
-    banded = single.select("id", "bits", F.explode("bands").alias("band"))
+    single = stored(sketches.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "bits"),
+                    "single-sketches")
+    banded = single.select("id", F.explode("bands").alias("band"))
     fewest = [fewest_matches(n, PERCENT / 100, miss) for n in range(BATCH, HASHES + 1, BATCH)]
     candidates = connected_components(
-        meet_in_blocks(banded, ["band"], "id", SIGNATURE_BLOCK).mapInArrow(_candidate_links(fewest), "a long, b long"))
-    members = candidates.select(F.col("node").alias("id"), "component").union(
-        candidates.select(F.col("component").alias("id"), "component").distinct())
-    texts = docs.join(members, "id")
+        meet_in_blocks(banded, ["band"], "id", SIGNATURE_BLOCK, single.select("id", "bits"))
+        .mapInArrow(_candidate_links(fewest), "a long, b long"))
+    members = stored(candidates.select(F.col("node").alias("id"), "component").union(
+        candidates.select(F.col("component").alias("id"), "component").distinct()), "candidates")
+    texts = docs.join(small_side(members), "id")
     links = meet_in_blocks(texts, ["component"], "id", TEXT_BLOCK).mapInArrow(_confirmed_links, "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "id")
     classes = classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
