@@ -71,9 +71,19 @@ def _attr_pattern(name: str, value: str) -> str:
     return rf"""\s{name}\s*=\s*(?:"{v}"|'{v}')"""
 
 
+# Attributes of a tag: a quoted value may hold any sign, '>' included.
+_ATTRIBUTES = r"""(?:[^<>"'\s]++|\s|"[^"]*+"|'[^']*+')*"""
+
+
+def without_comments(html: Column | str) -> Column:
+    """The page without its comments; what looks like one inside a script stays."""
+    comment = r"(?is)(<script\b.*?(?:</script\s*>|$))|<!--.*?(?:-->|$)"
+    return F.when(_c(html).contains("<!--"), F.regexp_replace(_c(html), comment, "$1")).otherwise(_c(html))
+
+
 def element_tag(html: Column | str, element_id: str) -> Column:
     """The opening tag of the first element whose id is exactly ``element_id``."""
-    return F.regexp_substr(_c(html), F.lit(r"<[A-Za-z][^<>]*" + _attr_pattern("id", element_id) + r"[^<>]*>"))
+    return F.regexp_substr(_c(html), F.lit(r"<[A-Za-z]" + _ATTRIBUTES + "?" + _attr_pattern("id", element_id) + _ATTRIBUTES + ">"))
 
 
 def attr_value(tag: Column, name: str) -> Column:
@@ -85,9 +95,10 @@ def attr_value(tag: Column, name: str) -> Column:
 
 def html_price_attrs(html: Column | str, profile: StoreProfile = DEFAULT_PROFILE) -> tuple[Column, Column]:
     """``(price_origin, price_present)`` texts from the hidden price inputs."""
+    shown = without_comments(html)
     return (
-        attr_value(element_tag(html, profile.price_origin_id), "value"),
-        attr_value(element_tag(html, profile.price_present_id), "value"),
+        attr_value(element_tag(shown, profile.price_origin_id), "value"),
+        attr_value(element_tag(shown, profile.price_present_id), "value"),
     )
 
 
@@ -99,10 +110,10 @@ def jsonld_text(html: Column | str, profile: StoreProfile = DEFAULT_PROFILE) ->
 
     An element left unclosed reads to the end of the page.
     """
-    v = profile.jsonld_id
-    pattern = (r"(?s)<([A-Za-z][\w-]*)[^>]*?" + _attr_pattern("id", v) + r"[^>]*>(.*?)(?:</\1\s*>|$)")
-    has = element_tag(html, v).isNotNull()
-    return F.when(has, F.regexp_extract(_c(html), pattern, 2))
+    v, shown = profile.jsonld_id, without_comments(html)
+    pattern = r"(?s)<([A-Za-z][\w-]*+)" + _ATTRIBUTES + "?" + _attr_pattern("id", v) + _ATTRIBUTES + r">(.*?)(?:</\1\s*>|$)"
+    has = element_tag(shown, v).isNotNull()
+    return F.when(has, F.regexp_extract(shown, pattern, 2))
 
 
 def jsonld_fields(ld: Column) -> dict[str, Column]:
@@ -155,6 +166,7 @@ def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_
         J.parse_object(F.col("_ld_text")).alias("_ld"),
     ))
     fields = jsonld_fields(F.col("_ld"))
+    prices = html_price_attrs(html, profile)
     reason = (
         F.when(F.col("_http_error"), F.lit("http_error"))
         .when(F.col("product_id").isNull(), F.lit("bad_url"))
@@ -165,8 +177,7 @@ def page_fields(pages: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, keep_
     out = parsed.select(
         "page_id", "url", "status", "fetched_at", *(["html"] if keep_html else []), *extra,
         "source", "crawled_at", "category", "product_id",
-        attr_value(element_tag(html, profile.price_origin_id), "value").alias("price_origin"),
-        attr_value(element_tag(html, profile.price_present_id), "value").alias("price_present"),
+        prices[0].alias("price_origin"), prices[1].alias("price_present"),
         *[c.alias(n) for n, c in fields.items()],
         reason.alias("reason"),
     )
@@ -179,13 +190,11 @@ def with_boxes(df: DataFrame, profile: StoreProfile = DEFAULT_PROFILE, drop_html
     schema = ", ".join(fields + [f"boxes {BOXES_TYPE}"])
     # Ship the parser with the task, so executors need no installed package.
     cloudpickle.register_pickle_by_value(spec_boxes)
-    # Only the part of the page from the first tag naming the box class can
-    # hold a box: cut the head off in the JVM so less text crosses to Python.
-    cls = profile.spec_box_class.replace(".", r"\.")
-    start = F.regexp_instr(F.col("html"), F.lit(r"<[^<>]*" + cls))
-    trimmed = F.when(start > 0, F.substring(F.col("html"), start, F.lit(2**31 - 1))).otherwise(F.lit(""))
-    trimmed_df = df.withColumn("html", F.when(F.col("html").isNotNull(), trimmed))
-    return trimmed_df.mapInArrow(
+    # Pages that never name the box class have no box; their text stays in the JVM.
+    html = F.col("html")
+    needed = df if not drop_html else df.withColumn(
+        "html", F.when(html.isNull() | html.contains(profile.spec_box_class), html).otherwise(""))
+    return needed.mapInArrow(
         boxes_mapper("html", profile.spec_box_class, profile.default_spec_group, drop_html), schema)
 
 

@@ -161,6 +161,7 @@ def upsert_coalesce(
 ) -> DataFrame:
     """Merge one batch (one row per non-NULL key) into a keyed table.
 
+    Batch rows without a key are left out, and the result is the same by any strategy.
     Insert new keys; for matched keys take each batch value unless it is NULL;
     keep target-only keys. ``insert_only`` maps columns written only on insert
     to their insert value (NULL when None); existing rows keep theirs.
@@ -168,6 +169,7 @@ def upsert_coalesce(
     the batch passes the size check).
     """
     insert_only = dict(insert_only or {"created_at": None})
+    source = source.where(F.col(key).isNotNull())
     target = evolve_schema(target, source)
     if strategy in ("auto", "broadcast"):
         # The batch feeds the size check and three plan branches; write it once

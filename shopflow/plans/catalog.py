@@ -59,7 +59,7 @@ def merge_batch_into_common(
     insert_created_at: bool = True,
 ) -> DataFrame:
     """The common table after applying one normalised batch (not written)."""
-    src = batch_latest(normalized)
+    src = batch_latest(normalized).withColumn("updated_at", F.lit(T.as_of_text(as_of)))
     created = F.lit(T.as_of_text(as_of)) if insert_created_at else None
     return M.upsert_coalesce(target, src, "product_id", {"created_at": created}, strategy=strategy)
 
@@ -255,12 +255,16 @@ def surrogate_id_backfill(spark: SparkSession, root: str) -> DataFrame:
     return M.surrogate_id_backfill(master(spark, root)).select("product_id", "uuid")
 
 
-def master_after_publish(common: DataFrame, target: DataFrame, as_of) -> DataFrame:
-    """The master table after publishing the common table (not written)."""
+def master_after_publish(common: DataFrame, target: DataFrame, as_of, mapping: dict[str, str] | None = None,
+                         key: str = "product_id", source_key: str | None = None) -> DataFrame:
+    """The master table after publishing a product table through a mapping (not written).
+
+    ``key`` and ``source_key`` name the product id on either side.
+    """
     source = common.withColumn("updated_at", F.lit(T.as_of_text(as_of)))
     evolved = M.evolve_schema(target, source)
-    merged = M.upsert_mapped(evolved, source, MASTER_MAPPING, "product_id")
-    return M.surrogate_id_backfill(merged)
+    merged = M.upsert_mapped(evolved, source, mapping or MASTER_MAPPING, key, source_key)
+    return M.surrogate_id_backfill(merged, parts=("source", key))
 
 
 def publish_master_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Every job writes its outputs under a warehouse folder and the next job reads
 them back, which both cuts lineage and makes each step restartable on its
-own. Tables are folders of versions (``v=<ingest_id>_<source>``); a job reads
-the latest version and writes a new one, never overwriting its input, so a
-retried step rewrites only its own output.
+own. Tables are folders of numbered versions (``v=<number>_<ingest_id>_<source>``);
+a job reads the last finished version and writes the next one, never its input, so
+any step can be run again, after a failure too, and an older batch can be published
+later.
 
 Warehouse layout::
 
@@ -22,8 +23,8 @@ Warehouse layout::
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,8 @@ class Warehouse:
 
 
 def safe_name(text: str) -> str:
-    """A folder name for a category: letters, digits, '-' and '_' kept."""
-    return re.sub(r"[^0-9A-Za-z_-]", "_", text) or "_"
+    """A folder name for a category, a different one for each."""
+    return quote(text, safe="").replace(".", "%2E") or "%"
 
 
 def batch_version(source: str, ingest_id: str) -> str:
@@ -72,14 +73,14 @@ def batch_version(source: str, ingest_id: str) -> str:
 
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the greatest version of a versioned table, or None."""
-    versions = SK.list_versions(spark, table_root)
-    return SK.version_path(table_root, versions[-1]) if versions else None
+    """Path of the last finished version of a versioned table, or None."""
+    return SK.latest_version(spark, table_root)
 
 
-def _normalized_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], "source string, ingest_id string, line string")
-    return N.normalized_lines(empty, "2000-01-01").schema
+def latest_table(spark: SparkSession, table_root: str, stored: DataFrame) -> DataFrame:
+    """The last version that the warehouse holds, or the ``stored`` table before the first."""
+    path = latest_version(spark, table_root)
+    return spark.read.parquet(path) if path else stored
 
 
 # ------------------------------------------------------------ extraction
@@ -120,8 +121,11 @@ def extract_batch(
     lookback_days: int = 1,
     warehouse: Warehouse | None = None,
     profile: StoreProfile = DEFAULT_PROFILE,
+    watermarks: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Stored sitemaps and pages to one raw batch of ``source`` (E1).
+    """Stored sitemaps and pages to one raw batch of ``source``.
+
+    ``watermarks`` default to the warehouse's last ones, or else the stored table.
 
     Returns ``records``, ``rejects`` and ``missing`` frames. With a warehouse
     the records are landed as JSON lines and the side outputs written, and the
@@ -133,7 +137,15 @@ def extract_batch(
     if mode == "full":
         selected = FR.incremental(fr, None, "full")
     else:
-        selected = FR.incremental(fr, read_table(spark, root, "watermarks"), "daily", lookback_days, profile)
+        if watermarks is None:
+            watermarks = read_table(spark, root, "watermarks")
+            watermarks = latest_table(spark, warehouse.watermarks, watermarks) if warehouse else watermarks
+        selected = FR.incremental(fr, watermarks, "daily", lookback_days, profile)
+    if warehouse is not None:
+        # Several outputs start from the frontier; the sitemaps are parsed for it once.
+        frontier_path = work_dir(spark, "frontier")
+        selected.write.parquet(frontier_path)
+        selected = spark.read.schema(selected.schema).parquet(frontier_path)
     stored = PG.pages(spark, root).where(F.col("fetched_at") <= as_of_ts)
     missing = FR.missing_pages(selected, stored)
     chosen = FR.page_join(selected, stored.select("url", "page_id", "fetched_at", "status", "html"),
@@ -206,9 +218,14 @@ def extract_batch_full(spark: SparkSession, root: str, source: str | None = None
 
 def normalize_and_store(spark: SparkSession, all_lines: DataFrame, source: str, ingest_id: str, as_of,
                         warehouse: Warehouse) -> DataFrame:
-    """Normalise one landed batch, store its snapshot and read it back (E2)."""
-    rows = N.normalize_batch(all_lines, source, ingest_id, as_of)
-    SK.write_batch_snapshot(rows, warehouse.normalized)
+    """Normalise one landed batch, store its snapshot and read it back.
+
+    The snapshot keeps each ``line``, which decides between records of one product
+    crawled at the same time. An empty batch writes nothing and gives no rows.
+    """
+    rows = N.normalized_lines(landing.batch_lines(all_lines, source, ingest_id), as_of, source_tag=source, keep_line=True)
+    if not SK.write_batch_snapshot(rows, warehouse.normalized):
+        return spark.createDataFrame([], rows.schema)
     return SK.read_batch_snapshot(spark, warehouse.normalized, rows.schema, source, ingest_id)
 
 
@@ -218,7 +235,7 @@ def normalize_batch(spark: SparkSession, root: str, source: str | None = None, i
     all_lines = lines(spark, root)
     s, i = batch_or_latest(all_lines, source, ingest_id)
     as_of = as_of or default_as_of(all_lines)
-    return normalize_and_store(spark, all_lines, s, i, as_of, Warehouse(work_dir(spark, "normalize")))
+    return normalize_and_store(spark, all_lines, s, i, as_of, Warehouse(work_dir(spark, "normalize"))).drop("line")
 
 
 def sink_batch_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +245,7 @@ def sink_batch_snapshot(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(work_dir(spark, "snapshot"))
     as_of = default_as_of(all_lines)
     normalize_and_store(spark, all_lines, s, i, as_of, wh)
-    return normalize_and_store(spark, all_lines, s, i, as_of, wh)
+    return normalize_and_store(spark, all_lines, s, i, as_of, wh).drop("line")
 
 
 def sink_jsonl_chunked(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +260,8 @@ def sink_jsonl_chunked(spark: SparkSession, root: str) -> DataFrame:
 def create_table_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Columns of a table created (when absent) from a normalised batch's schema."""
     path = work_dir(spark, "table") + "/common"
-    schema = _normalized_schema(spark)
+    all_lines = lines(spark, root)
+    schema = N.normalize_batch(all_lines, *batch_or_latest(all_lines, None, None), default_as_of(all_lines)).schema
     SK.create_table_if_absent(spark, schema, path)
     SK.create_table_if_absent(spark, schema, path)
     rows = M.schema_rows(spark.read.parquet(path).schema)
@@ -274,16 +292,16 @@ def scan_table(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_common_batch(spark: SparkSession, snapshot: DataFrame, target: DataFrame | None, source: str,
                          ingest_id: str, as_of, warehouse: Warehouse, strategy: str = "auto") -> DataFrame:
-    """Upsert one normalised batch into the common table and write a new version (E3)."""
+    """Upsert one normalised batch into the common table and write a new version."""
     quarantined = M.blank_key_rows(snapshot)
     SK.write_batch_snapshot(quarantined, warehouse.quarantine)
     if target is None:
         table_schema = T.StructType(
             [snapshot.schema[c] for c in N.COMMON_COLUMNS] + [T.StructField("created_at", T.StringType())])
-        SK.create_table_if_absent(spark, table_schema, SK.version_path(warehouse.common, "0"))
-        target = spark.read.parquet(SK.version_path(warehouse.common, "0"))
+        SK.create_table_if_absent(spark, table_schema, SK.version_path(warehouse.common, "00000000_empty"))
+        target = spark.read.parquet(SK.version_path(warehouse.common, "00000000_empty"))
     merged = C.merge_batch_into_common(target, snapshot, as_of, strategy)
-    path = SK.write_version(merged, warehouse.common, batch_version(source, ingest_id))
+    path = SK.write_next_version(merged, warehouse.common, batch_version(source, ingest_id))
     return spark.read.parquet(path)
 
 
@@ -300,14 +318,15 @@ def publish_common(spark: SparkSession, root: str, source: str | None = None, in
 
 def publish_categories(spark: SparkSession, snapshot: DataFrame, source: str, ingest_id: str, as_of,
                        warehouse: Warehouse, parallel_tables: int = 8) -> DataFrame:
-    """Upsert one batch into one wide, pruned table per category (E4).
+    """Upsert one batch into one wide, pruned table per category.
 
     One aggregation gives every category's column set and one small action
     the spec label vocabulary; the wide rows are staged once, partitioned by
     category, so each category's upsert reads only its own partition.
     """
-    rows = M.non_blank_key(snapshot.where(F.col("category").isNotNull()))
-    latest = M.latest_per_key(rows, ["category", "product_id"], ["crawled_at", "url", "product_name"])
+    rows = M.non_blank_key(snapshot.where(F.col("category").isNotNull())).withColumn("updated_at", F.lit(TM.as_of_text(as_of)))
+    tie = ["line"] if "line" in rows.columns else ["url", "product_name"]
+    latest = M.latest_per_key(rows, ["category", "product_id"], ["crawled_at", *tie]).drop("line")
     core = [c for c in latest.columns if c != RS.SPECS]
     column_sets: dict[str, list[str]] = {}
     for r in RS.category_column_sets(latest).collect():
@@ -328,7 +347,7 @@ def publish_categories(spark: SparkSession, snapshot: DataFrame, source: str, in
         target = spark.read.parquet(prev).drop("v") if prev else spark.createDataFrame([], SK.nullable(batch.schema))
         # One grouped merge per category: no size-check actions inside the loop.
         merged = M.upsert_coalesce(target, batch, "product_id", insert_only={}, strategy="shuffle")
-        path = SK.write_version(merged, table_root, batch_version(source, ingest_id))
+        path = SK.write_next_version(merged, table_root, batch_version(source, ingest_id))
         return (category, path, len(merged.columns), batch_rows.get(category, 0))
 
     # Categories are independent tables: their jobs run concurrently.
@@ -348,13 +367,30 @@ def publish_by_category(spark: SparkSession, root: str, source: str | None = Non
     return publish_categories(spark, snap, s, i, as_of, wh)
 
 
+def publish_into_master(spark: SparkSession, products: DataFrame, table_root: str, as_of, mapping: dict[str, str],
+                        key: str = "product_id", source_key: str | None = None, target: DataFrame | None = None) -> DataFrame:
+    """Upsert any product table into the versioned master table at ``table_root``.
+
+    ``mapping`` gives each master column from a source expression, and the keys name
+    the product id on either side. The upsert starts from ``target``, or else from
+    the last version; without either, the table is created from the mapping first.
+    """
+    if target is None and latest_version(spark, table_root) is None:
+        mapped = M.project_mapping(products, mapping).schema
+        SK.create_table_if_absent(spark, T.StructType([*mapped.fields, T.StructField("uuid", T.StringType())]),
+                                  SK.version_path(table_root, "00000000_empty"))
+    if target is None:
+        target = spark.read.parquet(latest_version(spark, table_root))
+    merged = C.master_after_publish(products, target, as_of, mapping, key, source_key)
+    return spark.read.parquet(SK.write_next_version(merged, table_root, TM.as_of_batch_id(as_of)))
+
+
 def publish_master(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The master table after publishing the common table, written and read back (E5)."""
+    """The master table after publishing the common table, written and read back."""
     as_of = as_of or default_as_of(lines(spark, root))
     wh = Warehouse(work_dir(spark, "master"))
-    merged = C.master_after_publish(C.catalog(spark, root), C.master(spark, root), as_of)
-    path = SK.write_version(merged.select(*C.COMMON_TABLE_COLUMNS, "uuid"), wh.master, TM.as_of_batch_id(as_of))
-    return spark.read.parquet(path)
+    published = publish_into_master(spark, C.catalog(spark, root), wh.master, as_of, C.MASTER_MAPPING, target=C.master(spark, root))
+    return published.select(*C.COMMON_TABLE_COLUMNS, "uuid")
 
 
 # ------------------------------------------------------------ reshape reports
@@ -411,16 +447,24 @@ def advance_watermark(spark: SparkSession, current: DataFrame, source: str, as_o
     day = TM.as_utc(as_of).date()
     others = current.where(F.col("source") != source).select("source", "last_mod", "written_at")
     mine = spark.createDataFrame([(source, day, TM.as_utc(as_of))], "source string, last_mod date, written_at timestamp")
-    path = SK.write_version(others.unionByName(mine), warehouse.watermarks, TM.as_of_batch_id(as_of) + "_" + source)
+    path = SK.write_next_version(others.unionByName(mine), warehouse.watermarks, batch_version(source, TM.as_of_batch_id(as_of)))
     return spark.read.parquet(path)
 
 
 def run_day(spark: SparkSession, root: str, source: str, as_of, lookback_days: int, warehouse: Warehouse,
-            target: DataFrame, watermarks: DataFrame) -> DataFrame:
+            target: DataFrame | None = None, watermarks: DataFrame | None = None) -> DataFrame:
     """Extract, land, normalise, publish common and category tables, then advance
-    the watermark (E6). Any failure propagates and leaves the watermark as it was."""
+    the watermark. Any failure propagates and leaves the watermark as it was.
+
+    Watermarks and common table are the ones that the day before left in the
+    warehouse, or on its first day the stored tables, unless they are given.
+    """
     ingest_id = TM.as_of_batch_id(as_of)
-    extract_batch(spark, root, source, as_of, "daily", lookback_days, warehouse)
+    if target is None:
+        target = latest_table(spark, warehouse.common, C.catalog(spark, root))
+    if watermarks is None:
+        watermarks = latest_table(spark, warehouse.watermarks, read_table(spark, root, "watermarks"))
+    extract_batch(spark, root, source, as_of, "daily", lookback_days, warehouse, watermarks=watermarks)
     if not path_exists(spark, warehouse.landing):
         return target
     landed = landing.read_landing_files(spark, warehouse.landing)
@@ -439,8 +483,7 @@ def daily_run(spark: SparkSession, root: str, source: str | None = None, as_of=N
     source = source or next(iter(DEFAULT_PROFILE.domains.values()))
     as_of = as_of or default_as_of(lines(spark, root))
     wh = Warehouse(work_dir(spark, "daily"))
-    common = run_day(spark, root, source, as_of, lookback_days, wh, C.catalog(spark, root),
-                     read_table(spark, root, "watermarks"))
+    common = run_day(spark, root, source, as_of, lookback_days, wh)
     return common.select(*C.COMMON_TABLE_COLUMNS)
 
 

@@ -169,9 +169,14 @@ def zip_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def review_value_clean(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw rating value of the landed reviews and the number it means."""
-    raws = _reviews(spark, root).select(F.explode("_r").alias("r")).select(
-        F.explode(F.array(F.col("r.best_raw"), F.col("r.rating_raw"))).alias("x")
-    )
+    def elements(v):
+        """The members of a list, or the lone value."""
+        return F.explode(F.when(J.kind(v) == "ARRAY", F.try_variant_get(v, "$", "array<variant>")).otherwise(F.array(v)))
+
+    reviews = _per_line(spark, root).select(J.field(F.col("_v"), "$.review").alias("v")).select(elements(F.col("v")).alias("r"))
+    ratings = reviews.select(F.explode(F.array(J.field(F.col("r"), "$.reviewRating.bestRating"),
+                                               J.field(F.col("r"), "$.reviewRating.ratingValue"))).alias("v"))
+    raws = ratings.select(elements(F.col("v")).alias("x"))
     valued = raws.select(F.to_json("x").alias("raw"), R.rating_number(F.col("x")).cast("float").alias("value"))
     return valued.where("raw IS NOT NULL").groupBy("raw").agg(F.first("value").alias("value"))
 

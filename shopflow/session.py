@@ -2,11 +2,13 @@
 
 Jobs that write intermediate tables or cut lineage do so under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a cluster).
-A folder of our own is set only when the session has none, as in local runs.
+A local session without one gets a fresh local folder; on a cluster, where
+executors would each write to their own disk, the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,7 +39,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Read from the running context or the ``spark.checkpoint.dir`` setting; when
-    neither names one, a fresh local folder is made and set.
+    neither names one, a local session gets a fresh folder and any other fails.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="shopflow-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -61,15 +61,16 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_files(spark: SparkSession, root: str, batches: list[tuple[str, str]] | None = None) -> DataFrame:
     """Lines of a landing folder laid out as ``source=.../ingest_id=.../*.json``.
 
+    With ``batches``, pairs of source and batch id, no other folder is listed.
     Partition columns are read as text so that batch ids keep their form.
     """
     return (
         spark.read.option("basePath", root)
         .schema("value string, source string, ingest_id string")
-        .text(root)
+        .text(root if batches is None else [f"{root}/source={s}/ingest_id={i}" for s, i in batches])
         .withColumnRenamed("value", "line")
     )
 
@@ -83,7 +84,9 @@ def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep lines holding a JSON object and add their parse as VARIANT ``_v``.
 
     Each line is parsed once: the test for an object runs on the parsed value.
+    Of a key repeated within an object the last value counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = evaluate_once(lines.withColumn("_v", J.parse_object(F.col(line_col))))
     return parsed.where(F.col("_v").isNotNull())
 

@@ -2,20 +2,19 @@
 
 Without a table format, a table is a folder of versions: each run writes a new
 version folder next to the one it reads, so a job never overwrites its own
-input and a retried run rewrites only its own version. Batch snapshots are
+input. Versions are numbered in the order of writing, and one counts only once its
+``_SUCCESS`` marker is there, so a write that broke off is never read. Batches are
 partitioned by ``source`` and ``ingest_id`` and written with dynamic partition
 overwrite, so rewriting a batch replaces that batch only.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.sources.tables import path_exists
+from shopflow.sources.tables import folder_names, path_exists
 
 MAX_LINES_PER_FILE = 1000
 
@@ -36,8 +35,11 @@ def write_jsonl(df: DataFrame, path: str, max_records: int = MAX_LINES_PER_FILE,
 
 def write_text_lines(df: DataFrame, path: str, max_records: int = MAX_LINES_PER_FILE,
                      partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
-    """One text line per row of the single column ``line`` (plus partition columns)."""
-    writer = df.write.mode(mode).option("maxRecordsPerFile", max_records)
+    """One text line per row of the single column ``line`` (plus partition columns).
+
+    With ``partition_by``, ``overwrite`` replaces only the partitions written.
+    """
+    writer = df.write.mode(mode).option("maxRecordsPerFile", max_records).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
@@ -91,15 +93,17 @@ def write_csv_overwrite(df: DataFrame, path: str) -> None:
 
 
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """The versions stored under a versioned table, sorted.
+    """The versions under a versioned table, sorted, unfinished ones included."""
+    return [name[2:] for name in folder_names(spark, table_root) if name.startswith("v=")]
 
-    Taken from the file listing (``inputFiles``), so no data file is read.
-    """
-    if not path_exists(spark, table_root):
-        return []
-    files = spark.read.format("text").load(table_root).inputFiles()
-    found = {m.group(1) for f in files for m in [re.search(r"/v=([^/]+)/", f)] if m}
-    return sorted(found)
+
+def latest_version(spark: SparkSession, table_root: str, before: str | None = None) -> str | None:
+    """Path of the last finished version, or of the last one that sorts before ``before``."""
+    for version in reversed(list_versions(spark, table_root)):
+        path = version_path(table_root, version)
+        if (before is None or version < before) and path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def version_path(table_root: str, version: str) -> str:
@@ -111,3 +115,15 @@ def write_version(df: DataFrame, table_root: str, version: str) -> str:
     path = version_path(table_root, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_next_version(df: DataFrame, table_root: str, label: str) -> str:
+    """Write ``df`` as the version after all others, finished or not; return its path.
+
+    The name is a running number and ``label``, which says what the version holds.
+    """
+    versions = list_versions(df.sparkSession, table_root)
+    number = int(versions[-1].split("_")[0]) + 1 if versions else 1
+    path = version_path(table_root, f"{number:08d}_{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return path

@@ -27,14 +27,18 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: str
     return reader.load(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when files are stored at ``path``, whatever their format.
-
-    The text reader only lists files to resolve its fixed schema; no file is
-    opened.
-    """
-    try:
-        spark.read.format("text").load(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder is at ``path``. Storage errors are raised, not taken for absence."""
+    system, target = _file_system(spark, path)
+    return system.exists(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names right under a folder, sorted; none when it is absent. Files further down are not listed."""
+    system, target = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in system.listStatus(target)) if system.exists(target) else []

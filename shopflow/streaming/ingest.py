@@ -7,7 +7,8 @@ batches' lines by partition, and merges them into the common table with
 ``apply_batches_tracked``: every value remembers the batch it came from, so
 the final table equals applying every batch once in ``(ingest_id, source)``
 order, whatever order or grouping the manifests arrive in, across stops,
-restarts and replays. Each micro-batch writes one table version.
+restarts and replays. Each micro-batch reads only the batches announced to it and
+writes one table version, named after the last of them.
 """
 
 from __future__ import annotations
@@ -49,11 +50,7 @@ def _batch_rows(lines: DataFrame, as_of) -> DataFrame:
 def merge_landed(spark: SparkSession, state: DataFrame, landing_root: str, batches: list[tuple[str, str]],
                  as_of) -> DataFrame:
     """The state table after merging the given landed batches."""
-    lines = landing.read_landing_files(spark, landing_root)
-    wanted = F.lit(False)
-    for s, i in batches:
-        wanted = wanted | ((F.col("source") == s) & (F.col("ingest_id") == i))
-    rows = _batch_rows(lines.where(wanted), as_of)
+    rows = _batch_rows(landing.read_landing_files(spark, landing_root, batches), as_of)
     return M.apply_batches_tracked(state, rows, "product_id", "__order",
                                    {"created_at": F.lit(T.as_of_text(as_of))})
 
@@ -81,7 +78,7 @@ def incremental_ingest(
             return
         state = V.read_before(spark, table_root, epoch_id)
         merged = merge_landed(spark, state if state is not None else initial, landing_root, pairs, as_of)
-        SK.write_version(merged, table_root, V.epoch_version(epoch_id))
+        SK.write_version(merged, table_root, V.epoch_version(epoch_id, "_".join(reversed(pairs[-1]))))
 
     stream = (
         spark.readStream.schema(MANIFEST_SCHEMA)

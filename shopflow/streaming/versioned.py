@@ -14,22 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.sources import sinks as SK
 
 
-def epoch_version(epoch_id: int) -> str:
-    return f"{epoch_id:012d}"
+def epoch_version(epoch_id: int, label: str = "") -> str:
+    """A micro-batch's version name; ``label`` says what was merged last."""
+    return f"{epoch_id:012d}_{label}" if label else f"{epoch_id:012d}"
 
 
 def read_before(spark: SparkSession, table_root: str, epoch_id: int) -> DataFrame | None:
     """The latest version written by a micro-batch before ``epoch_id``, or None."""
-    mine = epoch_version(epoch_id)
-    older = [v for v in SK.list_versions(spark, table_root) if v < mine]
-    if not older:
-        return None
-    return spark.read.parquet(SK.version_path(table_root, older[-1]))
+    path = SK.latest_version(spark, table_root, before=epoch_version(epoch_id))
+    return spark.read.parquet(path) if path else None
 
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame | None:
-    versions = SK.list_versions(spark, table_root)
-    return spark.read.parquet(SK.version_path(table_root, versions[-1])) if versions else None
+    path = SK.latest_version(spark, table_root)
+    return spark.read.parquet(path) if path else None
 
 
 def replace_rows(previous: DataFrame | None, updates: DataFrame, key: list[str]) -> DataFrame:

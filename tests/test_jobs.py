@@ -83,7 +83,7 @@ def test_daily_run_lands_publishes_and_advances(spark, sf001, tmp_dir):
     mark = {r.source: r.last_mod for r in spark.read.parquet(jobs.latest_version(spark, wh.watermarks)).collect()}
     assert mark == {"alpha": dt.date(2026, 12, 31), "beta": None}
     tables = SK.list_versions(spark, f"{wh.root}/category/dien-thoai")
-    assert tables == ["20261231_alpha"]
+    assert tables == ["00000001_20261231_alpha"]
 
 
 def test_daily_run_without_changes_leaves_tables_alone(spark, sf001, tmp_dir):
@@ -141,4 +141,4 @@ def test_category_tables_prune_flatten_and_merge(spark, tmp_dir):
     # name becomes group_label; a NULL in the later batch keeps the old price.
     assert phone["p1"].ram == "12 GB" and phone["p1"].cau_hinh_price == "x" and phone["p1"].price_present == 10.0
     assert phone["p2"].price_present == 5.0 and phone["p2"].ram is None
-    assert SK.list_versions(spark, wh.category("phone")) == ["20260101_alpha", "20260102_alpha"]
+    assert SK.list_versions(spark, wh.category("phone")) == ["00000001_20260101_alpha", "00000002_20260102_alpha"]

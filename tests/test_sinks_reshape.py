@@ -75,7 +75,6 @@ def test_category_column_sets_and_label_columns(spark):
     assert ("tv", "description") not in sets and ("tv", "product_id") in sets
     wide = {r.product_id: r for r in RS.specs_to_columns(df, ["category", "product_id"]).collect()}
     assert wide["p1"].ram == "8" and wide["p2"].ram == "16"
-    assert F is not None
 
 
 def test_scan_table_and_csv_sink(spark, tmp_dir):

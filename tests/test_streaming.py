@@ -88,7 +88,6 @@ def test_page_stream_keeps_latest_fetch_whatever_the_arrival(spark, tmp_dir):
         f"{tmp_dir}/pages")
     out = latest.page_latest_stream(spark, f"{tmp_dir}/pages", schema, f"{tmp_dir}/t", f"{tmp_dir}/c", 1).collect()
     assert [(r.page_id, r.product_name, r.price_present) for r in out] == [(1, "new", 5.0)]
-    assert F is not None
 
 
 def test_latest_offers_match_reference_sql(spark, sf001):
