@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +30,21 @@ from shopflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces and token pairs that one worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+
+class _Pieces(dict):
+    """Pieces of text and their ranks as bytes of 32-bit numbers, encoded when first asked for."""
+
+    def __init__(self, encode_piece: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        known = self[piece] = array("i", self.encode_piece(piece.encode().decode("latin-1"))).tobytes()
+        return known
 
 
 class BytePairs:
@@ -44,7 +60,7 @@ class BytePairs:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, str] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces = _Pieces(self.encode_piece)
 
     def halves(self, token: str) -> tuple[str, str]:
         """The two parts whose merge makes ``token``: what lower ranks leave of it."""
@@ -103,10 +119,10 @@ class BytePairs:
         reached = text[: self.automaton.longest_prefix(text)]
         return reached if reached in self.ranks else self.shorter(reached)
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> list[int]:
         """Ranks of the tokens of one piece of the split pattern, given as Latin-1 text."""
         if piece in self.ranks:
-            return (self.ranks[piece],)
+            return [self.ranks[piece]]
         pairs, end, at, dead = self.pairs, len(piece), 0, set()
         taken: list[str] = []
         last, token = "", self.longest(piece)
@@ -125,20 +141,11 @@ class BytePairs:
                 dead.add(at)
                 at -= len(taken.pop())
                 last, token = taken[-1] if taken else "", self.shorter(last)
-        return tuple([self.ranks[t] for t in taken])
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        pieces = self.pieces
-        for piece in _split(text):
-            try:
-                ids += pieces[piece]
-            except KeyError:
-                if len(pieces) >= REMEMBERED:
-                    pieces.clear()
-                pieces[piece] = self.encode_piece(piece.encode().decode("latin-1"))
-                ids += pieces[piece]
-        return ids
+        return [self.ranks[t] for t in taken]
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ranks of the tokens of a whole text."""
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, _split(text))), dtype=np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return "".join(map(self.tokens.__getitem__, ids)).encode("latin-1")
@@ -168,9 +175,8 @@ class Tokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             coder, sizes, parts = _loaded(lines.value), [0], []
             for text in texts:
-                ids = coder.encode(text.as_py() or "")
-                sizes.append(len(ids))
-                parts.append(np.array(ids, dtype=np.int32))
+                parts.append(coder.encode(text.as_py() or ""))
+                sizes.append(len(parts[-1]))
             return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
 
         @F.arrow_udf("binary")

@@ -29,26 +29,26 @@ BUCKETS = 4096
 
 def _word_shares(texts: DataFrame) -> DataFrame:
     """Adds ``features``: the share of each word hash among a text's words."""
-    words = texts.withColumn("words", F.split(F.lower(F.coalesce("text", F.lit(""))), " "))
+    words = texts.withColumn("words", F.split(F.coalesce("text", F.lit("")), " "))
     counted = HashingTF(numFeatures=BUCKETS, inputCol="words", outputCol="counts").transform(words)
-    return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).drop("words", "counts")
+    return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).drop("counts")
 
 
 def domain_posteriors(texts: DataFrame, labelled: DataFrame, examples: int = 10_000) -> tuple[DataFrame, list[str]]:
-    """``texts`` with ``posterior``, one probability per domain, and the domains' names.
+    """``texts`` with ``words`` and ``posterior``, one probability per domain, and the domains' names.
 
     ``labelled`` has ``text`` and ``domain``. About ``examples`` of its rows at
     most, chosen by a hash of the text, are fitted. The number of domains must be
     small, since every text gets a probability for each.
     """
-    known = labelled.where("domain is not null and text is not null")
+    known = labelled.where("domain is not null")
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if len(domains) < 2:
-        return texts.withColumn("posterior", F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>")), domains
+        return _word_shares(texts).drop("features").withColumn("posterior", F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>")), domains
     share = min(1.0, examples / sum(sizes.values()))
     place = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sample = known.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     sample = stored(_word_shares(sample.select("text", place.cast("double").alias("label"))).select("label", "features"), "domain-sample")
     model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=30).fit(sample)
     model.setPredictionCol("").setRawPredictionCol("")
@@ -110,7 +110,7 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     guessed, domains = domain_posteriors(texts, labelled)
-    tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")).cast("double")
+    tokens = F.when(F.length("text") > 0, F.size("words")).otherwise(0).cast("double")
     known = stored(guessed.select("id", F.xxhash64("id", "text").alias("chance"), tokens.alias("tokens"), "posterior"), "memberships")
     rate: Column = F.lit(1.0)
     if domains:
