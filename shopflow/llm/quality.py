@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -84,8 +85,8 @@ def fit_rules(statistics: DataFrame, names: list[str], label_col: str, trees: in
     """Rules and weights from rows of statistics with labels 0 and 1.
 
     ``lasso`` is the L1 penalty: the larger, the fewer rules are left. With one
-    label value or no rows there is nothing to tell apart: the ensemble then has
-    no rules and scores everything as the share of label 1, or 0.5.
+    label value, no rows or no telling threshold the ensemble has no rules and
+    scores everything alike: about the share of label 1, or 0.5 without labels.
     """
     known = statistics.where(F.col(label_col).isin(0, 1)).select(*names, F.col(label_col).cast("double").alias("label"))
     rows, ones = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
@@ -95,6 +96,8 @@ def fit_rules(statistics: DataFrame, names: list[str], label_col: str, trees: in
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, minInstancesPerNode=3,
                                     featureSubsetStrategy="onethird").fit(vectors)
     rules = sorted(set().union(*(_paths(tree._java_obj.rootNode(), names) for tree in forest.trees)))
+    if not rules:  # no threshold tells the labels apart
+        return RuleEnsemble(log(ones / (rows - ones)), ())
     columns = {name: F.col(name) for name in names}
     met = known.select("label", *(holds(rule, columns).cast("double").alias(f"rule_{k}") for k, rule in enumerate(rules)))
     vectors = VectorAssembler(inputCols=met.columns[1:], outputCol="features").transform(met).select("label", "features")
