@@ -57,6 +57,7 @@ class BytePairs:
         for token in self.ranks:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        self.widest = max(map(len, self.ranks), default=0)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, str] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
@@ -125,7 +126,7 @@ class BytePairs:
             return [self.ranks[piece]]
         pairs, end, at, dead = self.pairs, len(piece), 0, set()
         taken: list[str] = []
-        last, token = "", self.longest(piece)
+        last, token = "", self.longest(piece[: self.widest])
         while at < end:
             while token:
                 if at + len(token) not in dead:
@@ -136,7 +137,7 @@ class BytePairs:
             if token:
                 taken.append(token)
                 at += len(token)
-                last, token = token, self.longest(piece[at:])
+                last, token = token, self.longest(piece[at : at + self.widest])
             else:  # nothing can follow here: replace the last token by a shorter one
                 dead.add(at)
                 at -= len(taken.pop())
