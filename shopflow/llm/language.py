@@ -8,8 +8,10 @@ frequencies are counted over all training documents.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -89,14 +91,15 @@ class WordFirstBackoff:
     def __init__(self, frequencies: pd.DataFrame):
         self.languages = sorted(frequencies["lang"].unique())
         column = {lang: k for k, lang in enumerate(self.languages)}
-        logs: dict[tuple[bool, str], np.ndarray] = {}
+        logs: dict[tuple[bool, str], list[float]] = {}
         for kind, part, lang, share in frequencies[["kind", "part", "lang", "share"]].itertuples(index=False):
-            row = logs.setdefault((kind == 0, part), np.full(len(column), np.log(MIN_SHARE / 10)))
-            row[column[lang]] = np.log(share)
+            row = logs.setdefault((kind == 0, part), [log(MIN_SHARE / 10)] * len(column))
+            row[column[lang]] = log(share)
         self.logs = logs
-        self.remembered: dict[str, np.ndarray] = {}
+        self.places: dict[str, int] = {}
+        self.scores = array("d")
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> list[float]:
         """Log score of one word in each language."""
         known = self.logs.get((True, word))
         if known is not None:
@@ -109,21 +112,24 @@ class WordFirstBackoff:
                     found.append(group)
                     break
             at += size
-        return np.mean(found, axis=0) if found else np.zeros(len(self.languages))
+        return [sum(x) / len(found) for x in zip(*found)] if found else [0.0] * len(self.languages)
+
+    def total(self, words: list[str]) -> np.ndarray:
+        """Summed log scores of words. Those of each distinct word are kept for later texts."""
+        if len(self.places) >= REMEMBERED:
+            self.places, self.scores = {}, array("d")
+        for word in set(words).difference(self.places):
+            self.places[word] = len(self.places)
+            self.scores.extend(self.word(word))
+        known = np.frombuffer(self.scores).reshape(-1, len(self.languages))
+        return known.take(list(map(self.places.__getitem__, words)), axis=0).sum(axis=0)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability; ``und`` and 0 without letters."""
-        counts = Counter(_words((text or "").lower()))
-        if not counts or not self.languages:
+        words = _words((text or "").lower())
+        if not words or not self.languages:
             return "und", 0.0
-        total = np.zeros(len(self.languages))
-        for word, n in counts.items():
-            scores = self.remembered.get(word)
-            if scores is None:
-                if len(self.remembered) >= REMEMBERED:
-                    self.remembered.clear()
-                scores = self.remembered[word] = self.word(word)
-            total += n * scores
+        total = self.total(words)
         likely = np.exp(total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(likely[best] / likely.sum())
