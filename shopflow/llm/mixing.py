@@ -52,9 +52,9 @@ def domain_posteriors(texts: DataFrame, labelled: DataFrame, examples: int = 10_
     sample = stored(_word_shares(sample.select("text", place.cast("double").alias("label"))).select("label", "features"), "domain-sample")
     model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=30).fit(sample)
     model.setPredictionCol("").setRawPredictionCol("")
-    guessed = vector_to_array(F.col("probability"))
-    # Domains after the last one in the sample have no column in the model.
-    filled = F.transform(F.sequence(F.lit(1), F.lit(len(domains))), lambda k: F.coalesce(F.get(guessed, k - 1), F.lit(0.0)))
+    # Domains after the last one in the sample have no column in the model. The probabilities
+    # are named once and outside any lambda, so that a text is hashed once and not per domain.
+    filled = F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains))), 1, len(domains))
     return model.transform(_word_shares(texts)).withColumn("posterior", filled).drop("features", "probability"), domains
 
 
