@@ -52,11 +52,10 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of texts, with their number and whether they decode to the text."""
-    coder = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = docs.withColumn("token_ids", coder.encode("text"))
-    same = coder.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.withColumn("round_trip", same).select(
-        *(c for c in docs.columns if c != "text"), "token_ids", F.size("token_ids").alias("n_tokens"), "round_trip")
+    coded = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).there_and_back("text")
+    ids, same = coded["token_ids"], coded["decoded"] == F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select(*(c for c in docs.columns if c != "text"),
+                       ids.alias("token_ids"), F.size(ids).alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

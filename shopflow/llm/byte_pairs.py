@@ -30,7 +30,7 @@ from shopflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces and token pairs that one worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class _Pieces(dict):
@@ -172,20 +172,28 @@ class Tokenizer:
         with open(rank_file, "rb") as f:
             lines = spark.sparkContext.broadcast(f.read())
 
+        def lists(parts: list[np.ndarray]) -> pa.Array:
+            ends = np.cumsum([0, *map(len, parts)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            coder, sizes, parts = _loaded(lines.value), [0], []
-            for text in texts:
-                parts.append(coder.encode(text.as_py() or ""))
-                sizes.append(len(parts[-1]))
-            return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+            coder = _loaded(lines.value)
+            return lists([coder.encode(text.as_py() or "") for text in texts])
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             coder = _loaded(lines.value)
             return pa.array([coder.decode(x.as_py() or []) for x in ids], pa.binary())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            coder = _loaded(lines.value)
+            parts = [coder.encode(text.as_py() or "") for text in texts]
+            decoded = pa.array([coder.decode(ids.tolist()) for ids in parts], pa.binary())
+            return pa.StructArray.from_arrays([lists(parts), decoded], names=["token_ids", "decoded"])
+
+        self._encode, self._decode, self._there_and_back = encode, decode, there_and_back
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of whole texts, special tokens not recognised; null counts as empty."""
@@ -195,12 +203,18 @@ class Tokenizer:
         """The bytes that token ids stand for; null counts as no ids."""
         return self._decode(ids)
 
+    def there_and_back(self, text: Column | str) -> Column:
+        """``token_ids`` of whole texts and the bytes ``decoded`` from them.
+
+        Asking for ``encode(text)`` and ``decode(encode(text))`` side by side encodes twice.
+        """
+        return self._there_and_back(text)
+
 
 def tokenized(documents: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``token_ids`` and ``decoded`` bytes of every row; other columns are not read."""
-    coder = Tokenizer(documents.sparkSession, rank_file)
-    ids = documents.select(F.col(id_col), coder.encode(F.col(text_col)).alias("token_ids"))
-    return ids.select(id_col, "token_ids", coder.decode("token_ids").alias("decoded"))
+    coded = Tokenizer(documents.sparkSession, rank_file).there_and_back(F.col(text_col))
+    return documents.select(id_col, coded["token_ids"].alias("token_ids"), coded["decoded"].alias("decoded"))
 
 
 def token_digests(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
