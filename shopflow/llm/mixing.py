@@ -25,11 +25,12 @@ from shopflow.llm.storage import stored
 from shopflow.sources.tables import read_table
 
 BUCKETS = 4096
+WHITE_SPACE = r"[\s\p{Z}]+"
 
 
 def _word_shares(texts: DataFrame) -> DataFrame:
-    """Adds ``features``: the share of each word hash among a text's words."""
-    words = texts.withColumn("words", F.split(F.coalesce("text", F.lit("")), " "))
+    """Adds ``words``, in lower case, and ``features``, the share of each word hash among them."""
+    words = texts.withColumn("words", F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), WHITE_SPACE), ""))
     counted = HashingTF(numFeatures=BUCKETS, inputCol="words", outputCol="counts").transform(words)
     return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted).drop("counts")
 
@@ -102,7 +103,7 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     no domain must lose tokens, times ``least``, the least rate of any document: at
     1 every document stays and rare domains repeat, at 0 documents may go.
 
-    Tokens are words between spaces. ``copies`` is the rate as a whole number,
+    Tokens are words between white space. ``copies`` is the rate as a whole number,
     rounded up or down by a hash of id and text, so that totals hold on average.
     Null and empty texts have no tokens and get the rate of their probabilities.
     Without labelled domains every rate is 1. Rows that repeat an id get equal
@@ -110,7 +111,7 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     guessed, domains = domain_posteriors(texts, labelled)
-    tokens = F.when(F.length("text") > 0, F.size("words")).otherwise(0).cast("double")
+    tokens = F.size("words").cast("double")
     known = stored(guessed.select("id", F.xxhash64("id", "text").alias("chance"), tokens.alias("tokens"), "posterior"), "memberships")
     rate: Column = F.lit(1.0)
     if domains:

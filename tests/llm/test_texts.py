@@ -56,6 +56,14 @@ def test_mixing_meets_its_targets_and_keeps_every_document(spark, documents, odd
         assert mix_to_targets(odd, known).count() == 10 and mix_to_targets(odd.limit(0), known).count() == 0
 
 
+def test_mixing_counts_words_between_any_white_space_and_ignores_case(spark, documents):
+    taught = spark.createDataFrame([("the cat sat", "en"), ("der hund sitzt", "de")] * 20, "text string, domain string")
+    texts = ["the\ncat\tsat", "  the   cat sat ", "THE CAT SAT", "the\u00a0cat\u3000sat", " \n", None]
+    rows = sorted(mix_to_targets(documents(texts), taught).collect(), key=lambda r: r.doc_id)
+    assert [r.tokens for r in rows] == [3, 3, 3, 3, 0, 0]
+    assert all(abs(r.domains["en"] - rows[0].domains["en"]) < 1e-9 and r.domains["en"] > 0.9 for r in rows[:4])
+
+
 def test_surrogates_keep_type_format_and_identity(documents, odd):
     # Made-up personal data and secrets.
     texts = ["Write to Ann.Lee@mail.example.org or +1 (555) 010-4477.", "ann.lee@mail.example.org, +1 555 010 4477", "+1 (555) 010-4478",
