@@ -22,31 +22,50 @@ from shopflow.llm.storage import small_side, stored
 from shopflow.sources.tables import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is in ``dropped``. Rows without an id stay."""
-    return docs.join(small_side(stored(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``, a number that no other row has and that stays the same.
+
+    It is the document's id if all rows have one of their own. Otherwise rows are
+    numbered in the order of id and text, those without an id last.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    # The place parts equal rows, so that many of them do not meet in one task.
+    placed = docs.withColumn("digest", F.xxhash64("text")).withColumn("place", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), "digest", "place")
+    return stored(ordered.select(*docs.columns, F.monotonically_increasing_id().alias("row_id")), "numbered")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but for those in ``dropped``, without their numbers."""
+    return rows.join(small_side(stored(dropped.select("row_id"), "dropped")), "row_id", "left_anti").drop("row_id")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return without(docs, quality_scores(docs, known_labels(spark, sf_dir)).where("score < 0.5"))
+    rows = numbered(docs)
+    labels = rows.select("row_id", "doc_id").join(known_labels(spark, sf_dir), "doc_id")
+    return without(rows, quality_scores(rows, labels, id_col="row_id").where("score < 0.5"))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of equal texts."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    rows = numbered(docs)
+    return without(rows, exact_duplicates(rows, id_col="row_id").where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    rows = numbered(docs)
+    return without(rows, near_duplicates(rows, id_col="row_id").where("not kept"))
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, those of rarer languages repeated until the weights hold."""
-    rates = mix_to_targets(docs, docs.select("text", F.col("lang").alias("domain")))
-    repeated = stored(rates.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies")), "repeated")
-    counted = docs.join(small_side(repeated), "doc_id", "left")
+    rows = numbered(docs)
+    rates = mix_to_targets(rows, rows.select(F.col("row_id").alias("id"), "text", F.col("lang").alias("domain")), id_col="row_id")
+    repeated = stored(rates.where("copies > 1").select("row_id", "copies"), "repeated")
+    counted = rows.join(small_side(repeated), "row_id", "left")
     return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).select(*docs.columns)
 
 

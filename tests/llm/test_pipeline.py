@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, data_dir):
@@ -15,3 +16,22 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_dir):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, empty, root).columns == docs.columns and stage(spark, empty, root).count() == 0
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    first, second, third = (" ".join(f"{name}{k}" for k in range(40)) for name in ("oak", "elm", "fir"))
+    rows = [(1, first), (1, first), (1, second), (2, second), (None, third), (None, third), (None, first), (3, "ash")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies):
+        kept = {(r.doc_id, r.text) for r in stage(spark, docs, root).collect()}
+        assert kept == {(1, first), (1, second), (None, third), (3, "ash")} and stage(spark, docs, root).count() == 4
+
+
+def test_rejected_documents_without_an_id_go(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    good = {r.text for r in corpus_pipeline.good_quality(spark, docs, root).select("text").collect()}
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long")).union(docs)
+    rows = corpus_pipeline.good_quality(spark, nameless, root).select("text").collect()
+    assert {r.text for r in rows} == good and len(rows) < nameless.count()
