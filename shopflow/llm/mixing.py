@@ -38,25 +38,35 @@ def _word_shares(texts: DataFrame) -> DataFrame:
 def domain_posteriors(texts: DataFrame, labelled: DataFrame, examples: int = 10_000) -> tuple[DataFrame, list[str]]:
     """``texts`` with ``words`` and ``posterior``, one probability per domain, and the domains' names.
 
-    ``labelled`` has ``text`` and ``domain``. About ``examples`` of its rows at
-    most, chosen by a hash of the text, are fitted. The number of domains must be
-    small, since every text gets a probability for each.
+    ``labelled`` has ``text`` and ``domain``, and may have an ``id``. Of each domain
+    about ``examples`` rows at most are fitted, chosen by a hash of the id, or of the
+    row's place where there is none. Rare domains are thus learned whole, and the
+    probabilities are then set right for the domains' true shares. The number of
+    domains must be small, since every text gets a probability for each.
     """
-    known = labelled.where("domain is not null")
+    known = labelled.where("domain is not null and text is not null")
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if len(domains) < 2:
         return _word_shares(texts).drop("features").withColumn("posterior", F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>")), domains
-    share = min(1.0, examples / sum(sizes.values()))
-    place = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = known.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = stored(_word_shares(sample.select("text", place.cast("double").alias("label"))).select("label", "features"), "domain-sample")
+    label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    chance = F.xxhash64(F.monotonically_increasing_id())
+    if "id" in labelled.columns:
+        chance = F.when(F.col("id").isNotNull(), F.xxhash64("id")).otherwise(chance)
+    shares = F.array(*(F.lit(min(1.0, examples / sizes[d])) for d in domains))
+    drawn = known.select("text", label.cast("int").alias("label"), (F.pmod(chance, F.lit(1_000_003)) / 1_000_003).alias("chance"))
+    sample = _word_shares(drawn.where(F.col("chance") < shares[F.col("label")]))
+    sample = stored(sample.select(F.col("label").cast("double").alias("label"), "features"), "domain-sample")
+    fitted = {int(r["label"]): r["count"] for r in sample.groupBy("label").count().collect()}
     model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=30).fit(sample)
     model.setPredictionCol("").setRawPredictionCol("")
-    # Domains after the last one in the sample have no column in the model. The probabilities
-    # are named once and outside any lambda, so that a text is hashed once and not per domain.
-    filled = F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains))), 1, len(domains))
-    return model.transform(_word_shares(texts)).withColumn("posterior", filled).drop("features", "probability"), domains
+    # Each step is named once and outside any lambda, so that a text is hashed once and not per domain.
+    guessed = model.transform(_word_shares(texts)).withColumn("even", vector_to_array("probability"))
+    weighed = guessed.withColumn("weighed", F.array(*(
+        F.col("even")[k] * (sizes[d] / fitted[k]) if k in fitted else F.lit(0.0) for k, d in enumerate(domains))))
+    summed = weighed.withColumn("whole", reduce(lambda a, b: a + b, (F.col("weighed")[k] for k in range(len(domains)))))
+    posterior = F.transform("weighed", lambda x: x / F.col("whole"))
+    return summed.withColumn("posterior", posterior).drop("features", "probability", "even", "weighed", "whole"), domains
 
 
 def _rate(steps: list[np.ndarray], least: float) -> Column:
@@ -75,20 +85,22 @@ def fit_rates(documents: DataFrame, targets: np.ndarray, least: float = 0.0, ste
     ``documents`` has ``tokens`` and ``posterior``. Minimises the squared distance
     of the domains' expected tokens from ``targets`` over rates of at least
     ``least``. Distances are weighed by the inverse of the domains' overlap, which
-    makes a step of size one safe and a few steps enough. Stops when every domain
-    is within ``tolerance`` of the total, or after ``steps``.
+    makes a step of size one safe and a few steps enough. Stops when every domain is
+    within ``tolerance`` of its own target, or of the total if its target is 0, or
+    after ``steps``.
     """
     count = len(targets)
     at = range(count)
     weighed = [F.sum(F.col("tokens") * F.col("posterior")[a] * F.col("posterior")[b]) for a in at for b in at]
     overlap = np.array([x or 0.0 for x in documents.agg(*weighed).first()]).reshape(count, count)
     inverse = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
+    allowed = tolerance * np.where(targets > 0, targets, max(targets.sum(), 1.0))
     taken: list[np.ndarray] = []
     while True:
         rate = _rate(taken, least)
         sums = documents.agg(*(F.sum(F.col("tokens") * rate * F.col("posterior")[k]) for k in at)).first()
         reached = np.array([x or 0.0 for x in sums])
-        if len(taken) == steps or np.abs(reached - targets).max() <= tolerance * max(targets.sum(), 1.0):
+        if len(taken) == steps or (np.abs(reached - targets) <= allowed).all():
             return rate, reached
         taken.append(inverse @ (reached - targets))
 
@@ -97,7 +109,7 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, weights: dict[str,
                    smoothing: float = 0.7, least: float = 1.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id, ``tokens``, ``domains`` (probability by name), ``rate`` and ``copies``.
 
-    ``labelled`` (``text``, ``domain``) teaches the domains. ``weights`` are the
+    ``labelled`` (``text``, ``domain`` and, if known, ``id``) teaches the domains. ``weights`` are the
     wanted shares of tokens; by default each domain's own share to the power
     ``smoothing``, which lifts rare domains. The total is the smallest one at which
     no domain must lose tokens, times ``least``, the least rate of any document: at
@@ -133,4 +145,4 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, weights: dict[str,
 def document_mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Rates that lift the rarer languages among all stored documents."""
     documents = read_table(spark, tables, "documents")
-    return mix_to_targets(documents, documents.select("text", F.col("lang").alias("domain")))
+    return mix_to_targets(documents, documents.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("domain")))

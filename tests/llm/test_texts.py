@@ -64,6 +64,18 @@ def test_mixing_counts_words_between_any_white_space_and_ignores_case(spark, doc
     assert all(abs(r.domains["en"] - rows[0].domains["en"]) < 1e-9 and r.domains["en"] > 0.9 for r in rows[:4])
 
 
+def test_mixing_lifts_a_domain_with_one_row_in_ten_thousand(spark):
+    # Made-up texts; one of them fills a third of all rows.
+    taught = spark.range(40_000).selectExpr(
+        "id", "CASE WHEN id % 10000 = 7 THEN 'kissa ja koira istuu' WHEN id % 3 = 0 THEN 'the same notice' "
+        "ELSE concat('the cat and dog number ', id % 50) END AS text", "IF(id % 10000 = 7, 'fi', 'en') AS domain")
+    documents = taught.withColumnRenamed("id", "doc_id")
+    rates = mix_to_targets(documents, taught, {"en": 0.999, "fi": 0.001})
+    tokens = {d: rates.selectExpr(f"sum(rate * tokens * domains['{d}'])").first()[0] for d in ("en", "fi")}
+    assert abs(tokens["fi"] / sum(tokens.values()) - 0.001) < 0.00001
+    assert rates.where("domains['fi'] > 0.5").count() == 4
+
+
 def test_surrogates_keep_type_format_and_identity(documents, odd):
     # Made-up personal data and secrets.
     texts = ["Write to Ann.Lee@mail.example.org or +1 (555) 010-4477.", "ann.lee@mail.example.org, +1 555 010 4477", "+1 (555) 010-4478",
