@@ -20,22 +20,40 @@ from shopflow.sources.tables import read_table
 #: Titles before names, by the gender that they tell.
 TITLES = {"female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
           "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]}
-_TITLE = r"(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? "
+_TITLE = r"(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? (?:(?:Prof|Dra?)\.? )*"
+#: A word of a name without a possessive ending, or an initial; small words may stand between them.
+_NAME_WORD = r"(?:\p{Lu}(?:['’-]?[\p{L}\p{M}])+(?<!['’]s)|\p{Lu}\.)"
+_BETWEEN = r"(?:(?:von|vom|van|zu|zur|der|den|de|del|la|las|los|du|des|le|y) )*"
+
+#: Telephone numbers as written in English, French, German and Spanish.
+PHONES = [
+    r"\+1(?:[ ().-]{0,2}\d){10}(?!\d)",
+    r"\+3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)",
+    r"(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
+    r"\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\d)",
+    r"0\d(?<gap>[ .-]?)\d\d(?:\k<gap>\d\d){3}(?!\d)",
+    r"(?=(?:[ ()/-]{0,3}\d){8})\(?0\d{1,5}\)?(?: ?[/-] ?| )?\d{3,9}(?:[ -]\d{2,5}){0,3}(?!\d)",
+    r"[6-9]\d{2} \d{2} \d{2} \d{2}(?!\d)",
+    r"[89]\d \d{3} \d{2} \d{2}(?!\d)",
+    r"[67]\d{8}(?!\d)",
+    r"\(?[2-9]\d{2}\)? ?[2-9]\d{2}[ .-]?\d{4}(?!\d)",
+]
 
 #: What is looked for, in order of precedence.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"[\p{L}\p{M}\p{N}_.+-]+@[\p{L}\p{M}\p{N}_-]+(?:\.[\p{L}\p{M}\p{N}_-]+)+",
     "secret": r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[\w/+-]{8,}",
     "access_key": r"AKIA[0-9A-Z]{16}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
-    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
+    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|3\d{3}[ -]?\d{6}[ -]?\d{4,5}(?!\d)",
+    "phone": "|".join(PHONES),
     "id_number": r"\d{3}-\d{2}-\d{4}(?!\d)",
-    "name": _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "name": _TITLE + _BETWEEN + _NAME_WORD + "(?: " + _BETWEEN + _NAME_WORD + ")*",
 }
 #: Each place is tried once, and only where a value can begin.
-DETECTED = r"(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_(+])(?:" + "|".join(PATTERNS.values()) + ")"
+_START = r"(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_(+])"
+DETECTED = _START + "(?:" + "|".join(PATTERNS.values()) + ")"
 #: The beginning of a value that stays: what it is, a country or an issuer.
 STAYS = {"secret": r"^.*?[=:] ?[\"']?", "access_key": "^AKIA", "iban": "^[A-Z]{2}", "phone": r"^\+\d", "card": r"^\d"}
 
@@ -44,22 +62,38 @@ NAME_LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бдфгкл
 
 
 def _kind(found: Column) -> Column:
-    return F.coalesce(*(F.when(found.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()))
+    """What a mention is. One that has no pattern of its own is a name without title."""
+    return F.coalesce(*(F.when(found.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()), F.lit("name"))
 
 
-def _parts(found: Column) -> Column:
+def _name_parts(found: Column) -> Column:
+    """``kind``, ``value`` and ``word`` of each word of a name with title."""
+    words = F.split(F.regexp_replace(found, f"^{_TITLE}", ""), " ")
+    gender = F.when(found.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b"), "female name").otherwise("male name")
+    return F.transform(words, lambda w, k: F.struct(
+        F.when(k == F.size(words) - 1, "surname").otherwise(gender).alias("kind"), F.lower(w).alias("value"), w.alias("word")))
+
+
+def _with_names(names: Column) -> Column:
+    """``DETECTED`` and the given names wherever they stand, also before an ending s; null without names."""
+    words = F.array_distinct(F.filter(F.transform(names, lambda n: n["word"]), lambda w: w.rlike(f"^{_NAME_WORD}$") & ~w.endswith(".")))
+    plain = F.concat(F.lit(DETECTED + "|" + _START + "(?:"), F.array_join(words, "|"), F.lit(r")(?=s?(?![\p{L}\p{N}_]))"))
+    return F.when(F.size(words) > 0, plain)
+
+
+def _parts(found: Column, names: Column) -> Column:
     """What a mention names: ``kind`` and the ``value`` without its way of writing.
 
-    A name gives one part per word, so a surname alone still meets its bearer.
+    A name gives one part per word, so a surname alone still meets its bearer. One
+    without title is the same part as in ``names``, those with title in its text.
     """
     kind = _kind(found)
-    words = F.split(F.regexp_replace(found, f"^{_TITLE}", ""), " ")
-    gender = F.when(found.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b"), "female name").otherwise("male name")
-    names = F.transform(words, lambda w, k: F.struct(
-        F.when(k == F.size(words) - 1, "surname").otherwise(gender).alias("kind"), F.lower(w).alias("value")))
+    titled = F.when(found.rlike(f"^{_TITLE}"), _name_parts(found)).otherwise(
+        F.slice(F.filter(names, lambda n: n["word"] == found), 1, 1))
     plain = F.when(kind.isin("phone", "card", "id_number"), F.regexp_replace(found, r"[^\d+]", "")).when(
         kind == "iban", F.replace(found, F.lit(" "), F.lit(""))).when(kind == "email", F.lower(found)).otherwise(found)
-    return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), plain.alias("value"))))
+    return F.when(kind == "name", F.transform(titled, lambda n: F.struct(n["kind"].alias("kind"), n["value"].alias("value")))).otherwise(
+        F.array(F.struct(kind.alias("kind"), plain.alias("value"))))
 
 
 def _surrogate(key: str) -> Column:
@@ -85,7 +119,8 @@ def _surrogate(key: str) -> Column:
         F.when(c.rlike("[0-9]"), F.pmod(byte(k), F.lit(10)).cast("string"))
         .when(c.rlike("[a-z]") & hexadecimal, pick("abcdef", k))
         .when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", k))
-        .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k)).otherwise(c)))
+        .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k))
+        .when(c.rlike(r"[\p{L}\p{M}]"), pick("abcdefghijklmnopqrstuvwxyz", k)).otherwise(c)))
     same_shape = F.concat(head, F.array_join(changed, ""), tail)
     # The last digit of a card number checks the others.
     digits = F.transform(F.reverse(F.split(F.substring(same_shape, F.lit(1), F.length(value) - 1), "")), lambda d, k: (
@@ -146,18 +181,22 @@ def with_surrogates(documents: DataFrame, key: str, id_col: str = "doc_id", text
     has_any = F.coalesce(F.col("text").rlike(DETECTED), F.lit(False))
     touched = texts.where(has_any).withColumn("digest", F.unhex(F.sha2("text", 256)))
     found = F.regexp_extract_all("text", F.lit(DETECTED), F.lit(0))
-    mentions = stored(touched.select("digest", found.alias("found")).distinct()
-                      .select("digest", F.posexplode("found").alias("at", "found")), "mentions")
-    parts = mentions.select("digest", "at", "found", F.posexplode(_parts(F.col("found"))).alias("part", "named")).select(
-        "digest", "at", "found", "part", "named.*")
+    # Names found by their title are then looked for without it in the same text.
+    names = F.flatten(F.transform(F.filter("found", lambda f: f.rlike(f"^{_TITLE}")), _name_parts))
+    looked = touched.select("digest", "text", found.alias("found")).withColumn("names", names).withColumn("pattern", _with_names(F.col("names")))
+    again = F.when(F.col("pattern").isNotNull(), F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).otherwise(F.col("found"))
+    mentions = stored(looked.select("digest", "names", "pattern", again.alias("found")).distinct()
+                      .select("digest", "names", "pattern", F.posexplode("found").alias("at", "found")), "mentions")
+    parts = mentions.select("digest", "pattern", "at", "found", F.posexplode(_parts(F.col("found"), F.col("names"))).alias("part", "named")).select(
+        "digest", "pattern", "at", "found", "part", "named.*")
     answered = parts.join(assign_surrogates(parts, key), ["kind", "value"])
     ordered = F.array_sort(F.collect_list(F.struct("at", "part", "found", "surrogate")))
-    lists = answered.groupBy("digest").agg(ordered.alias("all"))
+    lists = answered.groupBy("digest").agg(ordered.alias("all"), F.max("pattern").alias("pattern"))
     mention = F.filter("all", lambda x: x["part"] == 0)
     written = F.transform(mention, lambda m: _written_like(m["found"], F.transform(
         F.filter("all", lambda x: x["at"] == m["at"]), lambda x: x["surrogate"])))
-    lists = lists.select("digest", written.alias("written"))
-    between = F.split("text", DETECTED)
+    lists = lists.select("digest", "pattern", written.alias("written"))
+    between = F.split("text", F.coalesce("pattern", F.lit(DETECTED)))
     rebuilt = F.array_join(F.zip_with(between, "written", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = touched.join(lists, "digest").select("id", rebuilt.alias("text"), F.size("written").alias("replaced"))
     result = texts.where(~has_any).withColumn("replaced", F.lit(0)).unionByName(changed)

@@ -92,3 +92,19 @@ def test_surrogates_keep_type_format_and_identity(documents, odd):
     assert re.fullmatch(r'password=[a-z]{3}\d{3}[a-z]{3}\d{3} token = "\d\d[a-f]{4}\d\d[a-f]{2}\d\d"', out[6]) and "abc123" not in out[6]
     same = {r.doc_id: r for r in with_surrogates(odd, "key").collect()}
     assert {k: r.text for k, r in same.items()} == {r.doc_id: r.text for r in odd.collect()} and with_surrogates(odd.limit(0), "key").count() == 0
+
+
+def test_surrogates_cover_the_forms_of_four_languages(documents):
+    # Made-up personal data.
+    values = ["+15551234567", "+33 1 23 45 67 89", "0170 1234567", "01 23 45 67 89", "030/1234567", "+49 170 1234567", "612 34 56 78",
+              "(555) 234-5678", "3782 822463 10005", "jürgen.meyer@post.example.de"]
+    texts = [f"Call {v}, 12 times in 2024." for v in values]
+    texts.append("Mrs Anna Maria Schmidt came. Schmidt's car, said Anna, is Schmidts Auto. Herr Dr. Otto von Berg left.")
+    out = [r.text for r in sorted(with_surrogates(documents(texts), "key").collect(), key=lambda r: r.doc_id)]
+    for value, text in zip(values, out):
+        new = re.fullmatch(r"Call (.+), 12 times in 2024\.", text)[1]
+        assert len(new) == len(value) and not set(re.findall(r"[^\W_]{4,}", value)) & set(re.findall(r"[^\W_]{4,}", new)) and "ü" not in new
+        assert re.sub(r"\w", "", new) == re.sub(r"\w", "", value) and new != value
+    names = re.fullmatch(r"Mrs (\w+) (\w+) (\w+) came\. (\w+)'s car, said (\w+), is (\w+)s Auto\. Herr Dr\. \w+ \w+ \w+ left\.", out[-1])
+    assert names and names[3] == names[4] == names[6] and names[1] == names[5]
+    assert not re.search("Anna|Maria|Schmidt|Otto|Berg", out[-1])
