@@ -19,10 +19,13 @@ def conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """One row per conversation with its ``turns`` in order, from one row per turn.
 
     Rows need ``turn``, ``role`` and ``text``. A turn stored twice counts once;
-    different texts for one turn follow each other by role and text.
+    different texts for one turn follow each other by role and text. Each row
+    without an id is a conversation of its own.
     """
     ordered = F.array_sort(F.collect_set(F.struct("turn", "role", "text")))
-    return turns.groupBy(id_col).agg(F.transform(ordered, lambda t: F.struct(t["role"], t["text"])).alias("turns"))
+    known = turns.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.transform(ordered, lambda t: F.struct(t["role"], t["text"])).alias("turns"))
+    return known.union(turns.where(F.col(id_col).isNull()).select(id_col, F.array(F.struct("role", "text")).alias("turns")))
 
 
 def _turns(column: str) -> Column:

@@ -8,7 +8,7 @@ import tiktoken
 
 from shopflow.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, BytePairs, parse_ranks, tokenized
 from shopflow.llm.mixing import mix_to_targets
-from shopflow.llm.preferences import TURNS, format_preferences
+from shopflow.llm.preferences import TURNS, conversations, format_preferences
 from shopflow.llm.surrogates import with_surrogates
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -43,6 +43,13 @@ def test_preferences_share_their_prompt_once(spark):
     assert out[4].prompt_turns == 0 and out[5].prompt_turns == 1 and len(out[5].rejected) == 3
 
 
+def test_turns_without_a_conversation_are_not_mixed(spark):
+    # Made-up chat turns.
+    turns = [(1, 2, "assistant", "hi"), (1, 1, "user", "hello"), (None, 1, "user", "a"), (None, 1, "user", "b")]
+    rows = conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, [t.text for t in r.turns]) for r in rows) == [(0, ["a"]), (0, ["b"]), (1, ["hello", "hi"])]
+
+
 def test_mixing_meets_its_targets_and_keeps_every_document(spark, documents, odd):
     texts = ["the cat and the dog sat"] * 80 + ["der hund und die katze sind"] * 20
     taught = spark.createDataFrame([(t, "de" if "und" in t else "en") for t in texts], "text string, domain string")
