@@ -9,12 +9,13 @@ ones, so those are settled by their number.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from shopflow.llm.storage import stored
 from shopflow.sources.tables import read_table
@@ -26,16 +27,22 @@ _PLAIN = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in bytes(range(256
 ALL_TERMS = 2**31 - 1
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def _terms(texts: pa.Array, langs: pa.Array) -> pa.Array:
-    """The terms of texts, A-Z in lower case, each after its language and a NUL.
+#: Texts that a task takes apart at a time.
+STEP = 200
+
+
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, source, terms``: the terms of texts, A-Z in lower case, each after its language and a NUL.
 
     A text without terms has the empty one.
     """
-    plain = pa.array([text.as_py().translate(_PLAIN) for text in texts], pa.binary()).cast(pa.string())
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
-    names = pc.binary_join_element_wise(langs.take(pc.list_parent_indices(words)), words.flatten(), "\0")
-    return pa.ListArray.from_arrays(words.offsets, names)
+    for batch in batches:
+        for start in range(0, len(batch), STEP):
+            langs, sources, texts = batch.slice(start, STEP).columns
+            plain = pa.array([text.as_py().translate(_PLAIN) for text in texts], pa.binary()).cast(pa.string())
+            words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain))
+            names = pc.binary_join_element_wise(langs.take(pc.list_parent_indices(words)), words.flatten(), "\0")
+            yield pa.RecordBatch.from_arrays([langs, sources, pa.ListArray.from_arrays(words.offsets, names)], ["lang", "source", "terms"])
 
 
 def _share(count: Column, total: Column, kept: Column) -> Column:
@@ -53,7 +60,7 @@ def term_counts(documents: DataFrame, min_documents: int) -> tuple[DataFrame, Da
     ``documents`` has ``lang``, ``source`` and ``text`` without nulls.
     """
     spark = documents.sparkSession
-    docs = documents.select("lang", "source", _terms(F.col("text").cast("binary"), "lang").alias("terms"))
+    docs = documents.select("lang", "source", F.col("text").cast("binary")).mapInArrow(_terms, "lang string, source string, terms array<string>")
     # The fit refuses an empty vocabulary, so an empty term is always frequent enough.
     marker = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=ALL_TERMS).fit(
