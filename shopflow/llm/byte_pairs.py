@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.sources.tables import read_table
 
@@ -30,7 +31,9 @@ from shopflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces and token pairs that one worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
+#: Texts that a task encodes before it hands them on.
+STEP = 200
 
 
 class _Pieces(dict):
@@ -165,6 +168,11 @@ def _loaded(lines: bytes) -> BytePairs:
     return BytePairs(parse_ranks(lines))
 
 
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+
+
 class Tokenizer:
     """Column functions of one rank file, read on the driver and broadcast once (about 1 MB)."""
 
@@ -172,14 +180,10 @@ class Tokenizer:
         with open(rank_file, "rb") as f:
             lines = spark.sparkContext.broadcast(f.read())
 
-        def lists(parts: list[np.ndarray]) -> pa.Array:
-            ends = np.cumsum([0, *map(len, parts)])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
-
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             coder = _loaded(lines.value)
-            return lists([coder.encode(text.as_py() or "") for text in texts])
+            return _lists([coder.encode(text.as_py() or "") for text in texts])
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
@@ -191,9 +195,9 @@ class Tokenizer:
             coder = _loaded(lines.value)
             parts = [coder.encode(text.as_py() or "") for text in texts]
             decoded = pa.array([coder.decode(ids.tolist()) for ids in parts], pa.binary())
-            return pa.StructArray.from_arrays([lists(parts), decoded], names=["token_ids", "decoded"])
+            return pa.StructArray.from_arrays([_lists(parts), decoded], names=["token_ids", "decoded"])
 
-        self._encode, self._decode, self._there_and_back = encode, decode, there_and_back
+        self._lines, self._encode, self._decode, self._there_and_back = lines, encode, decode, there_and_back
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of whole texts, special tokens not recognised; null counts as empty."""
@@ -210,6 +214,30 @@ class Tokenizer:
         """
         return self._there_and_back(text)
 
+    def replace_texts(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
+        """``documents`` with ``token_ids`` and ``round_trip`` in place of the texts.
+
+        ``round_trip`` tells whether the ids decode to the text. That is found where the
+        text is encoded, so no decoded text is moved. Columns that already have one of
+        these names are replaced.
+        """
+        lines, made = self._lines, "token_ids array<int>, round_trip boolean"
+        others = [c for c in documents.columns if c not in (text_col, "token_ids", "round_trip")]
+        result = documents.select(*(F.col(f"`{c}`") for c in others)).schema
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            coder = _loaded(lines.value)
+            for batch in batches:
+                for start in range(0, len(batch), STEP):
+                    *kept, texts = batch.slice(start, STEP).columns
+                    plain = [text.as_py() or "" for text in texts]
+                    parts = [coder.encode(text) for text in plain]
+                    same = [coder.decode(ids.tolist()) == text.encode() for ids, text in zip(parts, plain)]
+                    yield pa.RecordBatch.from_arrays([*kept, _lists(parts), pa.array(same)], [*others, "token_ids", "round_trip"])
+
+        rows = documents.select(*(F.col(f"`{c}`") for c in [*others, text_col]))
+        return rows.mapInArrow(encode, StructType([*result, *StructType.fromDDL(made)]))
+
 
 def tokenized(documents: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``token_ids`` and ``decoded`` bytes of every row; other columns are not read."""
