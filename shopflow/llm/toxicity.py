@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.folds import known_labels, remainder
-from shopflow.llm.storage import stored
+from shopflow.llm.storage import small_side, stored
 from shopflow.sources.tables import read_table
 
 #: Lengths of the word beginnings that count as features, for inflected languages.
@@ -93,7 +93,7 @@ class ToxicWords:
 def _at_most(rows: DataFrame, limit: int) -> DataFrame:
     """About ``limit`` rows at most, chosen by a hash of their id."""
     share = min(1.0, limit / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(2**62)) < int(share * 2**62))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None = None, examples: int = 5_000,
@@ -111,7 +111,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None =
     if prior is None:
         prior = known.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
     prior = min(max(prior, 0.001), 0.999)
-    confirmed = documents.join(_at_most(toxic, examples), "id", "left_semi").select("text", F.lit(True).alias("confirmed"))
+    # The few chosen ids go to the texts, which stay where they are.
+    chosen = small_side(stored(_at_most(toxic, examples), "toxic-examples"))
+    confirmed = documents.join(chosen, "id", "left_semi").select("text", F.lit(True).alias("confirmed"))
     unlabelled = _at_most(documents, 2 * examples).select("text", F.lit(False).alias("confirmed"))
     sample = stored(confirmed.union(unlabelled).mapInArrow(_document_features, "confirmed boolean, features array<string>"),
                     "toxicity-sample")
