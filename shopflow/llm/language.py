@@ -25,9 +25,10 @@ from shopflow.llm.storage import stored
 from shopflow.sources.tables import read_table
 
 LONGEST = 4
-#: Words and letter groups rarer than this in every language are left out of the
-#: model, which bounds it to 1 / MIN_SHARE entries per language and length.
-MIN_SHARE = 1e-4
+#: Letter groups and words rarer than this in every language are left out of the model,
+#: which bounds it to 10,000 groups of each length and 50,000 words per language.
+#: One that is common enough in a single language keeps its share in all of them.
+MIN_SHARE, MIN_WORD_SHARE = 1e-4, 2e-5
 #: Word scores that one worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -70,8 +71,7 @@ def language_frequencies(texts: DataFrame) -> pd.DataFrame:
     """The model: ``kind`` (0 for words, else letters of the group), ``part``, ``lang``, ``share``.
 
     ``texts`` has ``lang`` and ``text``, neither null. Counts cover all of it;
-    only entries with a share of at least ``MIN_SHARE`` in some language reach
-    the driver.
+    only entries that are common enough in some language reach the driver.
     """
     schema = "lang string, part string, n long"
     words = stored(texts.select("lang", "text").mapInArrow(_count_words, schema)
@@ -81,8 +81,9 @@ def language_frequencies(texts: DataFrame) -> pd.DataFrame:
                     "parts")
     totals = counts.groupBy("kind", "lang").agg(F.sum("n").alias("total"))
     shares = counts.join(F.broadcast(totals), ["kind", "lang"]).select("kind", "part", "lang", (F.col("n") / F.col("total")).alias("share"))
-    common = shares.where(F.col("share") >= MIN_SHARE)
-    return common.toPandas()
+    least = F.when(F.col("kind") == 0, MIN_WORD_SHARE).otherwise(MIN_SHARE)
+    common = shares.where(F.col("share") >= least).select("kind", "part").distinct()
+    return shares.join(common, ["kind", "part"]).toPandas()
 
 
 class WordFirstBackoff:
@@ -93,8 +94,8 @@ class WordFirstBackoff:
         column = {lang: k for k, lang in enumerate(self.languages)}
         logs: dict[tuple[bool, str], list[float]] = {}
         for kind, part, lang, share in frequencies[["kind", "part", "lang", "share"]].itertuples(index=False):
-            row = logs.setdefault((kind == 0, part), [log(MIN_SHARE / 10)] * len(column))
-            row[column[lang]] = log(share)
+            row = logs.setdefault((kind == 0, part), [log((MIN_SHARE if kind else MIN_WORD_SHARE) / 10)] * len(column))
+            row[column[lang]] = max(row[column[lang]], log(share))
         self.logs = logs
         self.places: dict[str, int] = {}
         self.scores = array("d")
