@@ -140,7 +140,7 @@ def embedding_near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector
     in units of the projected vectors' length) as well, at more comparisons.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-                          F.xxhash64(label_col).alias("group"), F.col(label_col).isNotNull().alias("labelled"))
+                          F.xxhash64(label_col, F.size(vector_col)).alias("group"), F.col(label_col).isNotNull().alias("labelled"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = rows.where(F.col("labelled") & F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     # Equal vectors of one label are compared once, for the smallest id among them.

@@ -110,3 +110,10 @@ def test_embedding_links_match_brute_force(spark):
     assert [out[k].n_links for k in range(200)] == (near.sum(axis=1) - 1).tolist()
     assert {k: out[k].component_id for k in range(200)} == _smallest_reachable(range(200), lambda a, b: near[a, b])
     assert all(out[k].n_links == 0 and out[k].kept for k, _, _ in unusable)
+
+
+def test_vectors_of_different_length_are_never_linked(spark):
+    rows = [(k, [1.0, 0.001 * k, 0.5][: 2 + k % 2], "x") for k in range(600)]
+    found = embedding_near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert len(found) == 600 and {r.component_id % 2 == r.vec_id % 2 for r in found} == {True}
+    assert embedding_near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string").limit(0)).count() == 0

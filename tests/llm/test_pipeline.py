@@ -35,3 +35,17 @@ def test_rejected_documents_without_an_id_go(spark, data_dir):
     nameless = docs.withColumn("doc_id", F.lit(None).cast("long")).union(docs)
     rows = corpus_pipeline.good_quality(spark, nameless, root).select("text").collect()
     assert {r.text for r in rows} == good and len(rows) < nameless.count()
+
+
+def test_documents_may_have_columns_of_any_name(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in ("oak", "elm", "fir")]
+    rows = [(1, texts[0], "en", "a"), (1, texts[0], "en", "b"), (2, texts[1], "de", "c"), (3, None, None, "d"), (4, "", "en", "e")]
+    for names in ("digest string", "row_id string", "copies string", "doc string", "token_ids string"):
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {names}")
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, docs, root)
+            assert out.columns == docs.columns and {r[3] for r in out.collect()} <= set("abcde"), name
+    coded = corpus_pipeline.token_ids(spark, docs, root)
+    assert coded.columns == ["doc_id", "lang", "token_ids", "round_trip", "n_tokens"] and all(r.round_trip for r in coded.collect())
+    assert corpus_pipeline.token_ids(spark, docs.limit(0), root).count() == 0
