@@ -66,24 +66,32 @@ def url_product_key(url: Column | str) -> tuple[Column, Column]:
 # ------------------------------------------------------------ hidden inputs
 
 
-def _attr_pattern(name: str, value: str) -> str:
-    v = value.replace(".", r"\.")
-    return rf"""\s{name}\s*=\s*(?:"{v}"|'{v}')"""
+# What stands in a tag: a quoted value may hold any sign, '>' included. Repeats are
+# possessive, since others would use the stack once for each word of a long page.
+_IN_TAG = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 
 
-# Attributes of a tag: a quoted value may hold any sign, '>' included.
-_ATTRIBUTES = r"""(?:[^<>"'\s]++|\s|"[^"]*+"|'[^']*+')*"""
+def _tag_with_id(element_id: str) -> str:
+    """A pattern of opening tags whose id is exactly ``element_id``."""
+    v = element_id.replace(".", r"\.")
+    own = rf"""\sid\s*+=\s*+(?:"{v}"|'{v}')"""
+    return rf"""<[A-Za-z](?:[^<>"'\s]++|(?!{own})\s|"[^"]*+"|'[^']*+')*+{own}{_IN_TAG}>"""
 
 
-def without_comments(html: Column | str) -> Column:
-    """The page without its comments; what looks like one inside a script stays."""
-    comment = r"(?is)(<script\b.*?(?:</script\s*>|$))|<!--.*?(?:-->|$)"
-    return F.when(_c(html).contains("<!--"), F.regexp_replace(_c(html), comment, "$1")).otherwise(_c(html))
+def _up_to(tag: str) -> str:
+    """A pattern of the page before the first ``tag``, in one pass.
+
+    Comments, scripts and tags are passed over whole, so nothing in them counts as an element.
+    """
+    script = rf"<(?i:script)\b{_IN_TAG}>.*?(?:</(?i:script)\s*+>|\z)"
+    return rf"(?s)\A(?:[^<]++|(?!{tag})(?:<!--.*?(?:-->|\z)|{script}|</?[A-Za-z]{_IN_TAG}>|<))*+"
 
 
 def element_tag(html: Column | str, element_id: str) -> Column:
-    """The opening tag of the first element whose id is exactly ``element_id``."""
-    return F.regexp_substr(_c(html), F.lit(r"<[A-Za-z]" + _ATTRIBUTES + "?" + _attr_pattern("id", element_id) + _ATTRIBUTES + ">"))
+    """The opening tag of the first element whose id is exactly ``element_id``; NULL when none."""
+    tag = _tag_with_id(element_id)
+    found = F.regexp_extract(_c(html), f"{_up_to(tag)}({tag})", 1)
+    return F.when(_c(html).contains(element_id), F.nullif(found, F.lit("")))
 
 
 def attr_value(tag: Column, name: str) -> Column:
@@ -95,10 +103,9 @@ def attr_value(tag: Column, name: str) -> Column:
 
 def html_price_attrs(html: Column | str, profile: StoreProfile = DEFAULT_PROFILE) -> tuple[Column, Column]:
     """``(price_origin, price_present)`` texts from the hidden price inputs."""
-    shown = without_comments(html)
     return (
-        attr_value(element_tag(shown, profile.price_origin_id), "value"),
-        attr_value(element_tag(shown, profile.price_present_id), "value"),
+        attr_value(element_tag(html, profile.price_origin_id), "value"),
+        attr_value(element_tag(html, profile.price_present_id), "value"),
     )
 
 
@@ -110,10 +117,11 @@ def jsonld_text(html: Column | str, profile: StoreProfile = DEFAULT_PROFILE) ->
 
     An element left unclosed reads to the end of the page.
     """
-    v, shown = profile.jsonld_id, without_comments(html)
-    pattern = r"(?s)<([A-Za-z][\w-]*+)" + _ATTRIBUTES + "?" + _attr_pattern("id", v) + _ATTRIBUTES + r">(.*?)(?:</\1\s*>|$)"
-    has = element_tag(shown, v).isNotNull()
-    return F.when(has, F.regexp_extract(shown, pattern, 2))
+    tag = _tag_with_id(profile.jsonld_id)
+    # The text is taken with the sign before it, which tells an empty one from none.
+    element = rf"(?=<([A-Za-z][\w-]*+)){tag[:-1]}(>.*?)(?:</\1\s*+>|\z)"
+    found = F.regexp_extract(_c(html), _up_to(tag) + element, 2)
+    return F.when(_c(html).contains(profile.jsonld_id) & (found != ""), F.substring(found, F.lit(2), F.length(found)))
 
 
 def jsonld_fields(ld: Column) -> dict[str, Column]:
