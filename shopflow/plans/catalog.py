@@ -267,11 +267,16 @@ def master_after_publish(common: DataFrame, target: DataFrame, as_of, mapping: d
     return M.surrogate_id_backfill(merged, parts=("source", key))
 
 
-def publish_master_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The master table after publishing the common table, in published order."""
-    as_of = as_of or default_as_of(lines(spark, root))
-    out = master_after_publish(catalog(spark, root), master(spark, root), as_of)
-    return out.select(*COMMON_TABLE_COLUMNS, "uuid")
+#: The stored parts of another retailer as master columns.
+PARTS_MAPPING = {
+    "product_id": "cast(p_partkey as string)",
+    "product_name": "p_name",
+    "category": "p_type",
+    "brand": "CASE WHEN p_brand IS NOT NULL THEN array(p_brand) END",
+    "price": "cast(p_retailprice as double)",
+    "source": "'parts'",
+    "updated_at": "updated_at",
+}
 
 
 # ------------------------------------------------------------ crawl runs
@@ -669,7 +674,24 @@ WITH j AS (
     FROM master_products m FULL OUTER JOIN catalog_products c ON m.product_id = c.product_id
 )
 SELECT {", ".join(N.COMMON_COLUMNS[:15])},
-       {", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in _MASTER_UNMAPPED_SQL.items())},
-       coalesce(old_uuid, {_name_uuid_sql("source", "product_id")}) AS uuid
+       coalesce(old_uuid, {_name_uuid_sql("source", "product_id")}) AS uuid,
+       {", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in _MASTER_UNMAPPED_SQL.items())}
+FROM j
+"""
+
+#: The master table after the parts were onboarded at the start of 2027.
+ONBOARD_RETAILER_MASTER_SQL = f"""
+WITH parts AS (
+    SELECT p_partkey::VARCHAR AS product_id, p_name AS product_name, p_type AS category,
+           CASE WHEN p_brand IS NOT NULL THEN [p_brand] END AS brand, p_retailprice AS price, 'parts' AS source,
+           '2027-01-01 00:00:00' AS updated_at
+    FROM part WHERE p_partkey IS NOT NULL),
+j AS (
+    SELECT coalesce(p.product_id, m.product_id) AS product_id,
+           {", ".join(f"CASE WHEN p.product_id IS NOT NULL THEN p.{c} ELSE m.{c} END AS {c}"
+                      if c in PARTS_MAPPING else f"m.{c}" for c in N.COMMON_COLUMNS[1:15])}, m.uuid AS old_uuid
+    FROM master_products m FULL OUTER JOIN parts p ON m.product_id = p.product_id)
+SELECT {", ".join(N.COMMON_COLUMNS[:15])}, coalesce(old_uuid, {_name_uuid_sql("source", "product_id")}) AS uuid,
+       NULL::BIGINT AS p_partkey, NULL AS p_name, NULL AS p_brand, NULL AS p_type, NULL::INT AS p_size, NULL::DOUBLE AS p_retailprice
 FROM j
 """

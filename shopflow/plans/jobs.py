@@ -23,6 +23,7 @@ Warehouse layout::
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
@@ -140,7 +141,9 @@ def extract_batch(
         if watermarks is None:
             watermarks = read_table(spark, root, "watermarks")
             watermarks = latest_table(spark, warehouse.watermarks, watermarks) if warehouse else watermarks
-        selected = FR.incremental(fr, watermarks, "daily", lookback_days, profile)
+        # A change dated after the run is left to the run of its day.
+        known = fr.where(F.col("lastmod").isNull() | (F.col("lastmod") <= F.lit(TM.as_utc(as_of).date())))
+        selected = FR.incremental(known, watermarks, "daily", lookback_days, profile)
     if warehouse is not None:
         # Several outputs start from the frontier; the sitemaps are parsed for it once.
         frontier_path = work_dir(spark, "frontier")
@@ -169,18 +172,17 @@ def extract_batch(
     missing = missing.select("url", "source", "lastmod", F.lit(ingest_id).alias("ingest_id"))
     if warehouse is None:
         return {"records": records, "rejects": rejects, "missing": missing}
-    keys = ("source", "ingest_id")
-    if not records.isEmpty():
-        SK.write_text_lines(landing_lines(records), warehouse.landing, partition_by=keys, mode="overwrite")
-    SK.write_batch_snapshot(rejects, warehouse.rejects, keys)
-    SK.write_batch_snapshot(missing, warehouse.missing, keys)
+    # Each output replaces the one of an earlier run of this batch, also when it is empty.
+    SK.write_text_lines(landing_lines(records).select("line"), _part(warehouse.landing, source, ingest_id), mode="overwrite")
+    _write_part(rejects, warehouse.rejects, source, ingest_id)
+    _write_part(missing, warehouse.missing, source, ingest_id)
     # The run's report: records, rejects and spec items dropped as incomplete.
     stats = staged.agg(
         F.count_if(F.col("reason").isNull()).alias("records"),
         F.count_if(F.col("reason").isNotNull()).alias("rejects"),
         F.coalesce(F.sum("_dropped"), F.lit(0)).cast("bigint").alias("incomplete_pairs"),
     ).select(F.lit(source).alias("source"), F.lit(ingest_id).alias("ingest_id"), "*")
-    SK.write_batch_snapshot(stats, warehouse.run_stats, keys)
+    _write_part(stats, warehouse.run_stats, source, ingest_id)
     return {
         "records": records,
         "rejects": _read_part(spark, warehouse.rejects, source, ingest_id),
@@ -189,6 +191,15 @@ def extract_batch(
     }
 
 
+def _part(root: str, source: str, ingest_id: str) -> str:
+    """Folder of one batch within a table that is stored by batch."""
+    return f"{root}/source={source}/ingest_id={ingest_id}"
+
+
+def _write_part(df: DataFrame, root: str, source: str, ingest_id: str) -> None:
+    df.drop("source", "ingest_id").write.mode("overwrite").parquet(_part(root, source, ingest_id))
+
+
 def _read_part(spark: SparkSession, root: str, source: str, ingest_id: str) -> DataFrame | None:
     if not path_exists(spark, root):
         return None
@@ -389,8 +400,19 @@ def publish_master(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The master table after publishing the common table, written and read back."""
     as_of = as_of or default_as_of(lines(spark, root))
     wh = Warehouse(work_dir(spark, "master"))
-    published = publish_into_master(spark, C.catalog(spark, root), wh.master, as_of, C.MASTER_MAPPING, target=C.master(spark, root))
-    return published.select(*C.COMMON_TABLE_COLUMNS, "uuid")
+    return publish_into_master(spark, C.catalog(spark, root), wh.master, as_of, C.MASTER_MAPPING, target=C.master(spark, root))
+
+
+def onboard_retailer_master(spark: SparkSession, root: str, table: str = "part", source_key: str = "p_partkey",
+                            mapping: dict[str, str] | None = None, as_of="2027-01-01 00:00:00") -> DataFrame:
+    """The master table after another retailer's products came in through a mapping, written and read back.
+
+    The retailer's table keeps its own key and column names; ``mapping`` gives each master
+    column from an expression over them. By default the stored parts are onboarded.
+    """
+    wh = Warehouse(work_dir(spark, "master"))
+    return publish_into_master(spark, read_table(spark, root, table), wh.master, as_of, mapping or C.PARTS_MAPPING,
+                               source_key=source_key, target=C.master(spark, root))
 
 
 # ------------------------------------------------------------ reshape reports
@@ -464,20 +486,53 @@ def run_day(spark: SparkSession, root: str, source: str, as_of, lookback_days: i
         target = latest_table(spark, warehouse.common, C.catalog(spark, root))
     if watermarks is None:
         watermarks = latest_table(spark, warehouse.watermarks, read_table(spark, root, "watermarks"))
-    extract_batch(spark, root, source, as_of, "daily", lookback_days, warehouse, watermarks=watermarks)
-    if not path_exists(spark, warehouse.landing):
-        return target
-    landed = landing.read_landing_files(spark, warehouse.landing)
-    batch = landing.batch_lines(landed, source, ingest_id)
-    if batch.isEmpty():
-        return target
-    snap = normalize_and_store(spark, landed, source, ingest_id, as_of, warehouse)
-    common = publish_common_batch(spark, snap, target, source, ingest_id, as_of, warehouse)
-    publish_categories(spark, snap, source, ingest_id, as_of, warehouse)
+    extracted = extract_batch(spark, root, source, as_of, "daily", lookback_days, warehouse, watermarks=watermarks)
+    counts, common = extracted["stats"].first(), target
+    if counts["records"]:
+        landed = landing.read_landing_files(spark, warehouse.landing)
+        snap = normalize_and_store(spark, landed, source, ingest_id, as_of, warehouse)
+        common = publish_common_batch(spark, snap, target, source, ingest_id, as_of, warehouse)
+        publish_categories(spark, snap, source, ingest_id, as_of, warehouse)
+    missing, products = extracted["missing"].count(), common.count()
+    bound = watermarks.where(F.col("source") == source).select("last_mod").first()
+    run = (bound and bound["last_mod"], counts["records"] + counts["rejects"] + missing, counts["records"], counts["rejects"], missing,
+           products - target.count(), products)
+    _write_part(spark.createDataFrame([run], RUN_COLUMNS), warehouse.runs, source, ingest_id)
     advance_watermark(spark, watermarks, source, as_of, warehouse)
     return common
 
 
+#: What is stored of every run, by storefront and batch.
+RUN_COLUMNS = ("lower_bound date, selected bigint, records bigint, rejected bigint, missing bigint, inserted bigint, "
+               "table_products bigint")
+
+
+def catch_up(spark: SparkSession, root: str, warehouse: Warehouse, through: dt.date, lookback_days: int = 1) -> DataFrame:
+    """Run every missed day of every storefront up to ``through``, and return the stored record of runs.
+
+    A storefront's days follow its watermark; without one it runs once, on the last day.
+    Each run starts from what earlier ones stored. The first that fails ends the series
+    with its error, and the next call goes on from there, as the watermark tells.
+    """
+    marks = latest_table(spark, warehouse.watermarks, read_table(spark, root, "watermarks"))
+    listed = PG.frontier(spark, root).select("source").distinct()
+    starts = {r["source"]: None for r in listed.collect()} | {r["source"]: r["last_mod"] for r in marks.collect()}
+    days = sorted((through - dt.timedelta(days=back), source) for source, last in starts.items()
+                  for back in range((through - last).days if last else 1))
+    for day, source in days:
+        end = dt.datetime.combine(day, dt.time.max, tzinfo=dt.timezone.utc)
+        run_day(spark, root, source, end, lookback_days, warehouse)
+    if not path_exists(spark, warehouse.runs):
+        return spark.createDataFrame([], f"source string, ingest_id string, {RUN_COLUMNS}")
+    runs = spark.read.schema(f"{RUN_COLUMNS}, source string, ingest_id string").parquet(warehouse.runs)
+    return runs.select("source", "ingest_id", *runs.columns[:-2])
+
+
+def catch_up_runs(spark: SparkSession, root: str, through: str = "2026-12-31", lookback_days: int = 1) -> DataFrame:
+    """One row per missed day and storefront, after running them all over the stored tables."""
+    return catch_up(spark, root, Warehouse(work_dir(spark, "catch-up")), dt.date.fromisoformat(through), lookback_days)
+
+
 def daily_run(spark: SparkSession, root: str, source: str | None = None, as_of=None, lookback_days: int = 1) -> DataFrame:
     """The common table after one storefront's daily run over the stored tables."""
     source = source or next(iter(DEFAULT_PROFILE.domains.values()))
