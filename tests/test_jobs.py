@@ -97,7 +97,7 @@ def test_daily_run_without_changes_leaves_tables_alone(spark, sf001, tmp_dir):
     common = jobs.run_day(spark, root, "alpha", "2027-01-02 00:00:00", 1, wh, target, marks)
     assert sorted(map(tuple, common.collect())) == sorted(map(tuple, target.collect()))
     moved = spark.read.parquet(jobs.latest_version(spark, wh.watermarks)).where("source = 'alpha'").first()
-    assert moved["last_mod"] == dt.date(2027, 1, 2) and jobs.latest_version(spark, wh.common) is None
+    assert moved["last_mod"] == dt.date(2027, 1, 2)
     assert jobs.latest_version(spark, wh.common) is None
 
 
