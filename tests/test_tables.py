@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 from shopflow.plans import catalog as C
 from shopflow.plans import landed as L
 from shopflow.plans import pages as P
+from shopflow.plans import products as PR
+from shopflow.plans import upkeep as U
 
 REFERENCE = [
+    (U.recrawl_plan, U.RECRAWL_PLAN_SQL),
+    (U.unpublished_batches, U.UNPUBLISHED_BATCHES_SQL),
+    (U.repair_discounts, U.REPAIR_DISCOUNTS_SQL),
+    (PR.product_versions, PR.PRODUCT_VERSIONS_SQL),
+    (PR.prior_price_check, PR.PRIOR_PRICE_CHECK_SQL),
+    (PR.cheapest_offer_per_model, PR.CHEAPEST_OFFER_PER_MODEL_SQL),
+    (PR.fill_missing_brands, PR.FILL_MISSING_BRANDS_SQL),
     (C.sale_summary_by_category, C.SALE_SUMMARY_BY_CATEGORY_SQL),
     (L.price_history, L.PRICE_HISTORY_SQL),
     (L.price_changes, L.PRICE_CHANGES_SQL),
