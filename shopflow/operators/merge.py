@@ -31,6 +31,8 @@ _SRC = "__src_"
 _IN_T = "__in_target"
 _IN_S = "__in_source"
 _SEQ = "__seq"
+_ROWS = "__batch_rows"
+_REPEATED = "the batch holds a key more than once"
 
 # Bounds under which a batch is broadcast to the table instead of shuffled.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -111,10 +113,35 @@ def merge_struct(target: T.StructType, source: T.StructType, path: str = "") ->
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Exactly ``schema``'s columns in its order; missing ones NULL of its type."""
+    """Exactly ``schema``'s columns in its order; missing ones NULL of its type.
+
+    Nested fields are matched by name too, inside arrays and maps as well.
+    """
     return df.select(*_aligned(df, schema))
 
 
+def _fitted(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    """A value in another type, struct fields matched by name ignoring case.
+
+    A cast alone would match struct fields by position.
+    """
+    if have.simpleString() == want.simpleString():
+        return value.cast(want)
+    if isinstance(have, T.StructType) and isinstance(want, T.StructType):
+        known = {f.name.lower(): f for f in have.fields}
+        fields = []
+        for f in want.fields:
+            old = known.get(f.name.lower())
+            new = F.lit(None).cast(f.dataType) if old is None else _fitted(value.getField(old.name), old.dataType, f.dataType)
+            fields.append(new.alias(f.name))
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
+        return F.transform(value, lambda x: _fitted(x, have.elementType, want.elementType))
+    if isinstance(have, T.MapType) and isinstance(want, T.MapType) and have.keyType == want.keyType:
+        return F.transform_values(value, lambda _, x: _fitted(x, have.valueType, want.valueType))
+    return value.cast(want)
+
+
 def _aligned(df: DataFrame, schema: T.StructType) -> list[Column]:
     have = {c.lower(): c for c in df.columns}
     cols = []
@@ -125,12 +152,12 @@ def _aligned(df: DataFrame, schema: T.StructType) -> list[Column]:
         elif df.schema[src].dataType == f.dataType:
             cols.append(F.col(src).alias(f.name))
         else:
-            cols.append(F.col(src).cast(f.dataType).alias(f.name))
+            cols.append(_fitted(F.col(src), df.schema[src].dataType, f.dataType).alias(f.name))
     return cols
 
 
 def evolve_schema(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The target with the source's new top-level columns added as NULL."""
+    """The target with the source's new columns and new nested fields added as NULL."""
     return align_to_schema(target, merge_struct(target.schema, source.schema))
 
 
@@ -161,7 +188,8 @@ def upsert_coalesce(
 ) -> DataFrame:
     """Merge one batch (one row per non-NULL key) into a keyed table.
 
-    Batch rows without a key are left out, and the result is the same by any strategy.
+    Batch rows without a key are left out, and the result is the same by any strategy:
+    a key repeated in the batch is an error, since no row of it is the right one.
     Insert new keys; for matched keys take each batch value unless it is NULL;
     keep target-only keys. ``insert_only`` maps columns written only on insert
     to their insert value (NULL when None); existing rows keep theirs.
@@ -171,6 +199,8 @@ def upsert_coalesce(
     insert_only = dict(insert_only or {"created_at": None})
     source = source.where(F.col(key).isNotNull())
     target = evolve_schema(target, source)
+    shared = {c.lower() for c in source.columns}
+    source = align_to_schema(source, T.StructType([f for f in target.schema.fields if f.name.lower() in shared]))
     if strategy in ("auto", "broadcast"):
         # The batch feeds the size check and three plan branches; write it once
         # to the shared checkpoint folder instead of recomputing it each time.
@@ -179,9 +209,12 @@ def upsert_coalesce(
     if strategy == "auto":
         strategy = "broadcast" if _fits_broadcast(source, max_broadcast_rows, max_broadcast_bytes) else "shuffle"
     if strategy == "shuffle":
-        return apply_batches(target, source.withColumn("__batch", F.lit(1)), key, "__batch", insert_only)
+        return apply_batches(target, source.withColumn("__batch", F.lit(1)), key, "__batch", insert_only, one_batch=True)
     if strategy != "broadcast":
         raise ValueError(f"unknown strategy {strategy}")
+    repeated = source.groupBy(key).count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"{_REPEATED}: {repeated[key]}")
 
     src_cols = set(source.columns)
     renamed = source.select(*[F.col(c).alias(_SRC + c) for c in source.columns], F.lit(True).alias(_IN_S))
@@ -217,6 +250,7 @@ def apply_batches(
     key: str,
     seq: str,
     insert_only: Mapping[str, Column | None] | None = None,
+    one_batch: bool = False,
 ) -> DataFrame:
     """Apply ordered batches to a table as successive keep-old-on-NULL upserts.
 
@@ -224,7 +258,8 @@ def apply_batches(
     column; later batches win. Equivalent to upserting each batch in ``seq``
     order, in one aggregation: per key and column, the value of the greatest
     ``seq`` where it is not NULL, else the table's. Rows with a NULL key are
-    ignored in the batches and kept as they are in the table.
+    ignored in the batches and kept as they are in the table. With ``one_batch``
+    all rows belong to one batch, and running the plan fails on a repeated key.
     """
     insert_only = dict(insert_only or {"created_at": None})
     target = evolve_schema(target, batches.drop(seq))
@@ -246,7 +281,7 @@ def apply_batches(
     null_keys = target.where(F.col(key).isNull())
     both = t.where(F.col(key).isNotNull()).unionByName(b)
 
-    aggs = [F.max(_IN_T).alias(_IN_T), F.max(_IN_S).alias(_IN_S)]
+    aggs = [F.max(_IN_T).alias(_IN_T), F.count_if(_IN_S).alias(_ROWS)]
     for c in cols:
         if c == key:
             continue
@@ -261,6 +296,9 @@ def apply_batches(
             v = insert_only[c]
             ins = (F.lit(None) if v is None else v).cast(target.schema[c].dataType)
             return F.when(F.col(_IN_T), F.col(c)).otherwise(ins)
+        if c == key and one_batch:
+            error = F.raise_error(F.concat(F.lit(f"{_REPEATED}: "), F.col(key).cast("string")))
+            return F.when(F.col(_ROWS) > 1, error.cast(target.schema[key].dataType)).otherwise(F.col(key))
         return F.col(c)
 
     return grouped.select(*[out(c).alias(c) for c in cols]).unionByName(null_keys)
@@ -306,7 +344,8 @@ def upsert_mapped(
         m = mapped.get(c.lower())
         if m is None:
             return F.col(c)
-        return F.when(in_s, F.col(_SRC + m).cast(target.schema[c].dataType)).otherwise(F.col(c))
+        new = _fitted(F.col(_SRC + m), projected.schema[m].dataType, target.schema[c].dataType)
+        return F.when(in_s, new).otherwise(F.col(c))
 
     return joined.select(*[out(c).alias(c) for c in target.columns])
 

@@ -179,3 +179,42 @@ def test_apply_batches_matches_model_for_any_batches(spark, batches):
     b = spark.createDataFrame(rows, BATCH_SCHEMA + ", seq int")
     got = M.apply_batches(t, b, "product_id", "seq", {"created_at": F.lit("NEW")})
     assert _rows(got) == _model(target, batches, "NEW")
+
+
+NESTED = "k string, s struct<a:int,b:struct<x:string>>, l array<struct<p:int,q:int>>, m map<string,struct<p:int,q:int>>"
+
+
+def nested_batch(spark):
+    """Fields in another order, one of another case, and new ones at every depth."""
+    return spark.sql("""
+        SELECT 'n' AS k, named_struct('b', named_struct('new', 5, 'x', 'inner'), 'A', 1) AS s,
+               array(named_struct('q', 2, 'p', 1, 'r', 3), NULL) AS l, map('key', named_struct('q', 2, 'p', 1)) AS m
+        UNION ALL SELECT 'none', NULL, NULL, NULL""")
+
+
+def test_nested_fields_are_aligned_by_name(spark):
+    out = M.align_to_schema(nested_batch(spark), spark.createDataFrame([], NESTED).schema)
+    assert [f.dataType.simpleString() for f in out.schema] == [
+        f.dataType.simpleString() for f in spark.createDataFrame([], NESTED).schema]
+    got = {r.k: r.asDict(recursive=True) for r in out.collect()}
+    assert got["n"] == {"k": "n", "s": {"a": 1, "b": {"x": "inner"}}, "l": [{"p": 1, "q": 2}, None], "m": {"key": {"p": 1, "q": 2}}}
+    assert got["none"] == {"k": "none", "s": None, "l": None, "m": None}
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
+def test_merging_nested_batches_keeps_old_values_and_adds_fields(spark, strategy):
+    table = spark.createDataFrame(
+        [("old", (7, ("kept",)), [(8, 9)], {"key": (8, 9)}), ("none", (7, ("kept",)), None, None)], NESTED)
+    out = M.upsert_coalesce(table, nested_batch(spark), "k", strategy=strategy)
+    got = {r.k: r.asDict(recursive=True) for r in out.collect()}
+    assert got["old"]["s"] == got["none"]["s"] == {"a": 7, "b": {"x": "kept", "new": None}}
+    assert got["old"]["l"] == [{"p": 8, "q": 9, "r": None}] and got["old"]["m"] == {"key": {"p": 8, "q": 9}}
+    assert got["n"]["s"] == {"a": 1, "b": {"x": "inner", "new": 5}} and got["n"]["l"] == [{"p": 1, "q": 2, "r": 3}, None]
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle", "auto"])
+def test_a_key_repeated_in_a_batch_is_an_error(spark, strategy):
+    table = spark.createDataFrame([("a", 1)], "k string, v int")
+    batch = spark.createDataFrame([("a", 2), ("a", 3)], "k string, v int")
+    with pytest.raises(Exception, match="more than once"):
+        M.upsert_coalesce(table, batch, "k", strategy=strategy).collect()
