@@ -25,11 +25,15 @@ _TITLE = r"(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r"
 _NAME_WORD = r"(?:\p{Lu}(?:['’-]?[\p{L}\p{M}])+(?<!['’]s)|\p{Lu}\.)"
 _BETWEEN = r"(?:(?:von|vom|van|zu|zur|der|den|de|del|la|las|los|du|des|le|y) )*"
 
+#: Not where digits grouped by thousands read as an amount (12.500.000, 10 000 000, 250 000 000).
+_NO_AMOUNT = (r"(?<!\d\.)(?!\d\d(?<mark>[ .])\d{3}\k<mark>\d{3}(?!\d)|\d{3}[ .]\d{3}[ .]000(?!\d)"
+              r"|[1-5]\d\d\.\d{3}\.\d{3}(?!\d)|\d{3}(?:\.\d{3}){3})")
+
 #: Telephone numbers as written in English, French, German and Spanish.
 PHONES = [
     r"\+1(?:[ ().-]{0,2}\d){10}(?!\d)",
     r"\+3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)",
-    r"(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
+    _NO_AMOUNT + r"(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
     r"\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\d)",
     r"0\d(?<gap>[ .-]?)\d\d(?:\k<gap>\d\d){3}(?!\d)",
     r"(?=(?:[ ()/-]{0,3}\d){8})\(?0\d{1,5}\)?(?: ?[/-] ?| )?\d{3,9}(?:[ -]\d{2,5}){0,3}(?!\d)",
@@ -39,14 +43,16 @@ PHONES = [
     r"\(?[2-9]\d{2}\)? ?[2-9]\d{2}[ .-]?\d{4}(?!\d)",
 ]
 
+_BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|\d{1,2})"
+
 #: What is looked for, in order of precedence.
 PATTERNS = {
     "email": r"[\p{L}\p{M}\p{N}_.+-]+@[\p{L}\p{M}\p{N}_-]+(?:\.[\p{L}\p{M}\p{N}_-]+)+",
     "secret": r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[\w/+-]{8,}",
     "access_key": r"AKIA[0-9A-Z]{16}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
-    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|3\d{3}[ -]?\d{6}[ -]?\d{4,5}(?!\d)",
+    "ip": rf"(?<!(?i:version|release|\bv) ?){_BYTE}(?:\.{_BYTE}){{3}}(?![\d.]*\d)",
+    "card": r"[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|3\d{3}[ -]?\d{6}[ -]?\d{4,5}(?!\d)",
     "phone": "|".join(PHONES),
     "id_number": r"\d{3}-\d{2}-\d{4}(?!\d)",
     "name": _TITLE + _BETWEEN + _NAME_WORD + "(?: " + _BETWEEN + _NAME_WORD + ")*",
@@ -61,6 +67,13 @@ STAYS = {"secret": r"^.*?[=:] ?[\"']?", "access_key": "^AKIA", "iban": "^[A-Z]{2
 NAME_LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бдфгклмнпрствз", "аеиоу")}
 
 
+def _check_digit(number: Column) -> Column:
+    """The last digit of a card number, from the digits before it."""
+    digits = F.transform(F.reverse(F.split(number, "")), lambda d, k: (
+        F.when(k % 2 == 0, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)).otherwise(d.cast("int"))))
+    return F.pmod(-F.aggregate(digits, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string")
+
+
 def _kind(found: Column) -> Column:
     """What a mention is. One that has no pattern of its own is a name without title."""
     return F.coalesce(*(F.when(found.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()), F.lit("name"))
@@ -86,12 +99,16 @@ def _parts(found: Column, names: Column) -> Column:
 
     A name gives one part per word, so a surname alone still meets its bearer. One
     without title is the same part as in ``names``, those with title in its text.
+    Digits in the form of a card whose last one does not check the others are a plain
+    ``number``, which is nobody's.
     """
     kind = _kind(found)
     titled = F.when(found.rlike(f"^{_TITLE}"), _name_parts(found)).otherwise(
         F.slice(F.filter(names, lambda n: n["word"] == found), 1, 1))
     plain = F.when(kind.isin("phone", "card", "id_number"), F.regexp_replace(found, r"[^\d+]", "")).when(
         kind == "iban", F.replace(found, F.lit(" "), F.lit(""))).when(kind == "email", F.lower(found)).otherwise(found)
+    rest = F.substring(plain, F.lit(1), F.length(plain) - 1)
+    kind = F.when((kind == "card") & (F.when(kind == "card", _check_digit(rest)) != F.right(plain, F.lit(1))), "number").otherwise(kind)
     return F.when(kind == "name", F.transform(titled, lambda n: F.struct(n["kind"].alias("kind"), n["value"].alias("value")))).otherwise(
         F.array(F.struct(kind.alias("kind"), plain.alias("value"))))
 
@@ -122,11 +139,8 @@ def _surrogate(key: str) -> Column:
         .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k))
         .when(c.rlike(r"[\p{L}\p{M}]"), pick("abcdefghijklmnopqrstuvwxyz", k)).otherwise(c)))
     same_shape = F.concat(head, F.array_join(changed, ""), tail)
-    # The last digit of a card number checks the others.
-    digits = F.transform(F.reverse(F.split(F.substring(same_shape, F.lit(1), F.length(value) - 1), "")), lambda d, k: (
-        F.when(k % 2 == 0, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)).otherwise(d.cast("int"))))
-    check = F.pmod(-F.aggregate(digits, F.lit(0), lambda a, b: a + b), F.lit(10))
-    card = F.concat(F.substring(same_shape, F.lit(1), F.length(value) - 1), check.cast("string"))
+    shortened = F.substring(same_shape, F.lit(1), F.length(value) - 1)
+    card = F.concat(shortened, F.when(kind == "card", _check_digit(shortened)))
     address = F.array_join(F.array(*((F.pmod(byte(k), F.lit(254)) + 1).cast("string") for k in range(4))), ".")
 
     def name(script: str) -> Column:
@@ -189,16 +203,19 @@ def with_surrogates(documents: DataFrame, key: str, id_col: str = "doc_id", text
                       .select("digest", "names", "pattern", F.posexplode("found").alias("at", "found")), "mentions")
     parts = mentions.select("digest", "pattern", "at", "found", F.posexplode(_parts(F.col("found"), F.col("names"))).alias("part", "named")).select(
         "digest", "pattern", "at", "found", "part", "named.*")
-    answered = parts.join(assign_surrogates(parts, key), ["kind", "value"])
+    personal = parts.where("kind <> 'number'")
+    answered = personal.join(assign_surrogates(personal, key), ["kind", "value"]).unionByName(
+        parts.where("kind = 'number'").withColumn("surrogate", F.col("found")))
     ordered = F.array_sort(F.collect_list(F.struct("at", "part", "found", "surrogate")))
     lists = answered.groupBy("digest").agg(ordered.alias("all"), F.max("pattern").alias("pattern"))
     mention = F.filter("all", lambda x: x["part"] == 0)
     written = F.transform(mention, lambda m: _written_like(m["found"], F.transform(
         F.filter("all", lambda x: x["at"] == m["at"]), lambda x: x["surrogate"])))
-    lists = lists.select("digest", "pattern", written.alias("written"))
+    replaced = F.size(F.filter(mention, lambda m: m["surrogate"] != m["found"]))
+    lists = lists.select("digest", "pattern", written.alias("written"), replaced.alias("replaced"))
     between = F.split("text", F.coalesce("pattern", F.lit(DETECTED)))
     rebuilt = F.array_join(F.zip_with(between, "written", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = touched.join(lists, "digest").select("id", rebuilt.alias("text"), F.size("written").alias("replaced"))
+    changed = touched.join(lists, "digest").select("id", rebuilt.alias("text"), "replaced")
     result = texts.where(~has_any).withColumn("replaced", F.lit(0)).unionByName(changed)
     return result.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "replaced")
 

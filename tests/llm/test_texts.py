@@ -115,3 +115,12 @@ def test_surrogates_cover_the_forms_of_four_languages(documents):
     names = re.fullmatch(r"Mrs (\w+) (\w+) (\w+) came\. (\w+)'s car, said (\w+), is (\w+)s Auto\. Herr Dr\. \w+ \w+ \w+ left\.", out[-1])
     assert names and names[3] == names[4] == names[6] and names[1] == names[5]
     assert not re.search("Anna|Maria|Schmidt|Otto|Berg", out[-1])
+
+
+def test_plain_numbers_are_no_personal_data(documents):
+    # Made-up numbers and one made-up card number.
+    texts = ["It cost 12.500.000 Euro.", "10 000 000 habitants, 250 000 000 in all", "at 1700000000000 ms", "version 1.2.3.4 and v1.2.3.4",
+             "1.234.567.890 rows", "serial 4111111111111112", "serial 4111111111111112, card 4111111111111111"]
+    rows = sorted(with_surrogates(documents(texts), "key").collect(), key=lambda r: r.doc_id)
+    assert [r.text for r in rows[:-1]] == texts[:-1] and [r.replaced for r in rows] == [0] * 6 + [1]
+    assert rows[-1].text.startswith("serial 4111111111111112, card 4") and "4111111111111111" not in rows[-1].text
