@@ -18,6 +18,8 @@ REFERENCE = [
     (PR.prior_price_check, PR.PRIOR_PRICE_CHECK_SQL),
     (PR.cheapest_offer_per_model, PR.CHEAPEST_OFFER_PER_MODEL_SQL),
     (PR.fill_missing_brands, PR.FILL_MISSING_BRANDS_SQL),
+    (PR.golden_products, PR.GOLDEN_PRODUCTS_SQL),
+    (PR.review_archive, PR.REVIEW_ARCHIVE_SQL),
     (C.sale_summary_by_category, C.SALE_SUMMARY_BY_CATEGORY_SQL),
     (L.price_history, L.PRICE_HISTORY_SQL),
     (L.price_changes, L.PRICE_CHANGES_SQL),
