@@ -45,3 +45,18 @@ def test_a_rerun_replaces_outputs_also_by_nothing(spark, data_dir, tmp_dir):
     assert again["rejects"].count() == stats["rejects"]
     nothing = jobs.extract_batch(spark, root, "gamma", as_of, "full", 0, wh)
     assert [nothing[k].count() for k in ("records", "rejects", "missing")] == [0, 0, 0]
+
+
+def test_a_series_reads_stored_pages_once_and_lands_what_single_runs_land(spark, data_dir, tmp_dir, monkeypatch):
+    root, series, single = os.path.join(data_dir, "sf0.01"), jobs.Warehouse(f"{tmp_dir}/a"), jobs.Warehouse(f"{tmp_dir}/b")
+    pages, reads = jobs.PG.pages, []
+    monkeypatch.setattr(jobs.PG, "pages", lambda *args: reads.append(args) or pages(*args))
+    runs = sorted(map(tuple, jobs.catch_up(spark, root, series, dt.date(2026, 12, 22)).collect()))
+    assert len(runs) == 3 and len(reads) == 1
+    for source, day in (("alpha", 21), ("alpha", 22), ("gamma", 22)):
+        end = dt.datetime(2026, 12, day, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+        jobs.run_day(spark, root, source, end, 1, single)
+    for table in ("landing", "rejects", "missing", "run_stats"):
+        read = spark.read.text if table == "landing" else spark.read.parquet
+        one, other = (sorted(map(str, read(getattr(wh, table)).collect())) for wh in (series, single))
+        assert one == other and one
