@@ -1,9 +1,11 @@
 """Reading elements from long and awkward pages. All pages are made up for the test."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import extract as X
+from shopflow.operators.spec_boxes import boxes_mapper
 
 PRICE = '<input id="PriceOriginGTM" value="2">'
 LD = '<script id="productld">{"name": "x"}</script>'
@@ -31,3 +33,12 @@ def test_text_of_odd_elements(spark):
     rows = spark.createDataFrame([(k, p) for k, p in enumerate(pages)], "k int, html string")
     found = rows.select(X.jsonld_text("html").alias("ld"), X.html_price_attrs(F.col("html"))[0].alias("price"), "k").orderBy("k").collect()
     assert [(r.ld, r.price) for r in found] == [(None, None), (None, None), ("", None), ("open", None), (None, None)]
+
+
+def test_boxes_of_a_large_batch_come_in_small_ones():
+    page = '<div class="box-specifi"><ul><li><a>RAM</a><a>{} GB</a></li></ul></div>'  # made up for the test
+    batch = pa.record_batch({"page_id": range(1050), "html": [page.format(i) for i in range(1050)]})
+    out = list(boxes_mapper("html", "box-specifi", "Specs")(iter([batch])))
+    assert max(b.num_rows for b in out) <= 100
+    rows = pa.Table.from_batches(out).to_pylist()
+    assert [(r["page_id"], r["boxes"][0]["items"][0]["value"]) for r in rows] == [(i, f"{i} GB") for i in range(1050)]
