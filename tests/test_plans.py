@@ -64,3 +64,9 @@ def test_broadcast_upsert_does_not_shuffle_the_table(spark, sf001):
     scans = [line for line in p.splitlines() if "FileScan parquet" in line and "catalog_products" in line]
     assert scans and "BroadcastHashJoin" in p
     assert "Exchange hashpartitioning(product_id" not in p.split("BroadcastExchange")[0]
+
+
+def test_specification_maps_are_not_built_again_by_a_filter(spark, sf001):
+    plan = P.spec_value_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_from_arrays" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "map_from_arrays" in line]
